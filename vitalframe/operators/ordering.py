@@ -21,7 +21,6 @@ def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partiti
     local = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("bigint") * (1 << 33))))
-    local = local.cache()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

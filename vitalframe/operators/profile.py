@@ -45,8 +45,8 @@ def _quartiles_wide(long_df: DataFrame, probs, approx: bool) -> DataFrame:
             F.percentile_approx("value", list(probs), 10000).alias("_q")).select(
             "column_name", *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(probs)])
     q = exact_quantiles(long_df, "value", list(probs), ["column_name"])
-    return q.groupBy("column_name").pivot("prob", [float(p) for p in probs]).agg(F.first("quantile")).select(
-        "column_name", *[F.col(str(float(p))).alias(f"p{int(p * 100)}") for p in probs])
+    return q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("prob") == float(p), F.col("quantile"))).alias(f"p{int(p * 100)}") for p in probs])
 
 
 def column_profile(panel: DataFrame, approx: bool = False) -> DataFrame:
