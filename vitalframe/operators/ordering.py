@@ -68,3 +68,24 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col
     starts = ranked.groupBy(*group_cols).agg(F.min("_g").alias("_s"))
     return (ranked.join(starts, group_cols)
             .withColumn(rank_col, (F.col("_g") - F.col("_s") + 1).cast("int")).drop("_g", "_s"))
+
+
+def cumulative_sums(df: DataFrame, order_cols: list, sum_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Running totals ``cum_<c>`` of ``sum_cols`` in ``order_cols`` order over the whole frame.
+
+    Rows are range-partitioned on the order, each range is summed in its own
+    task, and a small per-range offset table (one row per partition) is
+    broadcast back, so no task ever holds more than one range.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    d = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    tot = d.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                for c in sum_cols])
+    w = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    out = d.join(F.broadcast(offs), "_pid")
+    return out.withColumns({f"cum_{c}": F.sum(c).over(w) + F.col(f"_o_{c}") for c in sum_cols}).drop(
+        "_pid", *[f"_o_{c}" for c in sum_cols])
