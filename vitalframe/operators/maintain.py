@@ -24,9 +24,12 @@ def _max_id(df: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def apply_record_changes(snapshot: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
+def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int | None = None) -> dict[str, DataFrame]:
     """Merge a record change set into the accepted-records snapshot.
 
+    An accepted insert gets id ``base_id + seq`` (``base_id`` defaults to the
+    snapshot's highest id), which is distinct, above every existing id, and
+    independent of the order in which changes arrive.
     Returns ``snapshot`` (final accepted records), ``rejected`` (seq, op, record_id,
     user_id, reason) and ``audit`` (one log row per accepted change).
     """
@@ -36,8 +39,8 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame) -> dict[str, D
     op_ok = F.col("op").isin(*RECORD_OPS)
 
     ins = ch.filter((F.col("op") == "insert") & valid_inputs)
-    base_id = _max_id(snapshot)
-    ins = global_rank(ins, ["seq"], "_r").withColumn("new_id", F.col("_r") + F.lit(base_id)).drop("_r")
+    base_id = _max_id(snapshot) if base_id is None else base_id
+    ins = ins.withColumn("new_id", F.col("seq") + F.lit(base_id))
 
     creations = snapshot.select("id", F.col("user_id").alias("_owner"), F.lit(None).cast("bigint").alias("_cseq")) \
         .unionByName(ins.select(F.col("new_id").alias("id"), F.col("user_id").alias("_owner"),
