@@ -204,3 +204,35 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
     gains = ranked.groupBy("mode").agg(
         (F.max(F.when(F.col("_r") == 1, F.col("ap"))) - F.max(F.when(F.col("_r") == 2, F.col("ap")))).alias("gain"))
     return df.join(gains, "mode", "left")
+
+
+def insight_report(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """One templated health insight per member: risk level, top drivers and significant habit effects."""
+    from vitalframe.operators import insights
+    pre, model, meta = _fitted(spark, base_dir, model_dir)
+    users, checkups = read_table(spark, base_dir, "users"), read_table(spark, base_dir, "checkups")
+    baseline = meta.get("baseline")
+    if baseline is None:
+        baseline = _modelling_rows(spark, base_dir).agg(F.avg("target")).first()[0]
+    scores = score_members(users, checkups, pre, model)
+    feats = checkup_feature_rows(users, checkups)
+    latest = latest_checkup(checkups, active_only=False).filter(F.col("grade").isin(0, 1)).select("id")
+    drivers = (models.contributions(pre, model, feats.join(latest, "id", "left_semi"), "user_id", 2)
+               .groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "label"))).alias("_d")))
+    effects = insights.adjusted_effects(insights.welch_effects(checkups)).filter(F.col("verdict") == "significant")
+    effects = effects.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
+        "position", F.format_string("%s changes %s", "tag", "metric").alias("txt")))).alias("_e"))
+    j = scores.join(drivers, "user_id", "left").join(effects, "user_id", "left")
+    level = (F.when(~F.col("eligible"), None).when(F.col("prob") >= 2 * F.lit(baseline), "high")
+             .when(F.col("prob") >= F.lit(baseline), "moderate").otherwise("low"))
+    j = j.withColumn("level", level).withColumns({
+        "drivers": F.coalesce(F.slice(F.transform("_d", lambda x: x["label"]), 1, 2), F.array().cast("array<string>")),
+        "effects": F.coalesce(F.slice(F.transform("_e", lambda x: x["txt"]), 1, 2), F.array().cast("array<string>"))})
+    head = (F.when(F.col("quarter").isNull(), F.lit("No checkup data yet."))
+            .when(~F.col("eligible"), F.lit("Latest checkup is already at risk grade; follow up with a clinician."))
+            .otherwise(F.format_string("Risk of moving to the risk grade next quarter: %s (%.1f%%).", F.col("level"),
+                                       F.col("prob") * 100)))
+    drv = F.when(F.size("drivers") > 0, F.concat(F.lit(" Main drivers: "), F.concat_ws(", ", "drivers"), F.lit(".")))
+    eff = F.when(F.size("effects") > 0, F.concat(F.lit(" Habit effects: "), F.concat_ws("; ", "effects"), F.lit(".")))
+    return j.select("user_id", "eligible", "prob", "level", "drivers", "effects",
+                    F.concat(head, F.coalesce(drv, F.lit("")), F.coalesce(eff, F.lit(""))).alias("text"))
