@@ -49,3 +49,11 @@ def load_cohort_checkups(spark: SparkSession, base_dir: str, n: int | None = Non
     checkups = maintain.load_cohort_checkups(read_panel(spark, base_dir), n)
     path = _write_all(spark, {"checkups": checkups}, "cohort-checkups", out_dir)
     return spark.read.parquet(f"{path}/checkups")
+
+
+def apply_member_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply admin status, role and withdrawal requests; returns the new users snapshot."""
+    from vitalframe.operators.member_changes import apply_member_changes as _apply
+    out = _apply(read_table(spark, base_dir, "users"), read_table(spark, base_dir, "member_requests"))
+    path = _write_all(spark, out, "member-changes", out_dir)
+    return spark.read.parquet(f"{path}/snapshot")
