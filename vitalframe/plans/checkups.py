@@ -255,7 +255,7 @@ c AS (SELECT
   count(*) AS members,
   count_if(bmi >= 25) AS b_obese, count_if(bmi >= 23 AND bmi < 25) AS b_over, count_if(bmi < 18.5) AS b_under,
   count_if(bmi >= 18.5 AND bmi < 23) AS b_norm, count_if(bmi IS NULL) AS b_unk,
-  count_if(systolic >= 140 OR diastolic >= 90) AS p_hyp,
+  count_if(systolic IS NOT NULL AND diastolic IS NOT NULL AND (systolic >= 140 OR diastolic >= 90)) AS p_hyp,
   count_if(systolic < 140 AND diastolic < 90 AND (systolic >= 120 OR diastolic >= 80)) AS p_elev,
   count_if(systolic < 120 AND diastolic < 80) AS p_norm, count_if(systolic IS NULL OR diastolic IS NULL) AS p_unk,
   count_if(fbs >= 126) AS s_dia, count_if(fbs >= 100 AND fbs < 126) AS s_imp, count_if(fbs < 100) AS s_norm,
