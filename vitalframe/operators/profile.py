@@ -174,20 +174,23 @@ def iqr_outliers(panel: DataFrame) -> DataFrame:
 
 
 def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Pairwise-complete n and Pearson r for each (a, b) in one aggregation pass."""
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(x, y).alias(f"r{i}"),
-                 F.var_samp(x).alias(f"vx{i}"), F.var_samp(y).alias(f"vy{i}")]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(
-        F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").cast("bigint").alias("n"),
-        F.when((F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
-               F.lit(1.0) if a == b else F.col(f"r{i}")).alias("r")) for i, (a, b) in enumerate(pairs)]))
-    return wide.select(rows.alias("_p")).select("_p.*")
+    """Pairwise-complete n and Pearson r for each (a, b).
+
+    Each row is expanded into one (a, b, x, y) entry per pair and the pairs are
+    grouped; partial aggregation collapses them map-side, so the shuffle carries
+    one small buffer per pair and partition whatever the row count.
+    """
+    entries = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_e")).select("_e.*")
+    both = entries.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"),
+                                   F.var_samp("x").alias("_vx"), F.var_samp("y").alias("_vy"))
+    grid = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    out = grid.join(g, ["a", "b"], "left")
+    r = F.when((F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+               F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("_r")))
+    return out.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
 
 
 def correlation_matrix(panel: DataFrame) -> DataFrame:
