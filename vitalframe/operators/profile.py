@@ -418,3 +418,33 @@ def grade_volatility(panel: DataFrame) -> DataFrame:
         F.col("median").alias("median_changes"),
         (F.coalesce(F.col("_z"), F.lit(0)) * 100.0 / F.col("persons")).alias("pct_none"),
         (F.coalesce(F.col("_3"), F.lit(0)) * 100.0 / F.col("persons")).alias("pct_3plus"))
+
+
+# Pooled quantiles that split graded rows 40.2 / 32.2 / 27.6 percent.
+GRADE_CUT_QUANTILES = (0.402, 0.724)
+
+
+def quantile_grades(panel: DataFrame, score_col: str = "severity") -> DataFrame:
+    """Grade every row by cutting the pooled score at exact interpolated quantiles 0.402 and 0.724."""
+    scored = panel.withColumn("_s", F.col(score_col).cast("double"))
+    valid = scored.filter(F.col("_s").isNotNull() & ~F.isnan("_s"))
+    q = exact_quantiles(valid, "_s", list(GRADE_CUT_QUANTILES))
+    cuts = q.agg(F.max(F.when(F.col("prob") == GRADE_CUT_QUANTILES[0], F.col("quantile"))).alias("cut1"),
+                 F.max(F.when(F.col("prob") == GRADE_CUT_QUANTILES[1], F.col("quantile"))).alias("cut2"))
+    out = _const_join(scored, cuts)
+    s = F.when(F.isnan("_s"), None).otherwise(F.col("_s"))
+    grade = F.when(s.isNull(), None).when(s >= F.col("cut2"), 2).when(s >= F.col("cut1"), 1).otherwise(0)
+    return out.select("person_id", "quarter", s.alias("severity"), "cut1", "cut2", grade.cast("int").alias("grade"))
+
+
+def approx_quantile_grades(panel: DataFrame, score_col: str = "severity", accuracy: int = 10000) -> DataFrame:
+    """Cuts from approximate quantiles (rank error at most N / ``accuracy``) and the grade counts they give."""
+    s = F.col(score_col).cast("double")
+    valid = panel.select(s.alias("_s")).filter(F.col("_s").isNotNull() & ~F.isnan("_s"))
+    cuts = valid.agg(F.percentile_approx("_s", list(GRADE_CUT_QUANTILES), accuracy).alias("_q")).select(
+        F.col("_q")[0].alias("cut1"), F.col("_q")[1].alias("cut2"))
+    j = _const_join(valid, cuts)
+    counts = j.agg(F.count_if(F.col("_s") < F.col("cut1")).cast("bigint").alias("n0"),
+                   F.count_if((F.col("_s") >= F.col("cut1")) & (F.col("_s") < F.col("cut2"))).cast("bigint").alias("n1"),
+                   F.count_if(F.col("_s") >= F.col("cut2")).cast("bigint").alias("n2"))
+    return _const_join(cuts, counts).select("cut1", "cut2", "n0", "n1", "n2")

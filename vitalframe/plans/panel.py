@@ -270,3 +270,25 @@ j AS (SELECT t.band, coalesce(c.n, 0) * 100.0 / tot.n AS actual_pct, t.target_pc
   FROM t LEFT JOIN c ON c.band = t.band, tot)
 SELECT *, max(abs(gap)) OVER () AS max_abs_gap, max(abs(gap)) OVER () < 0.5 AS pass FROM j
 """
+
+
+def quantile_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grades from exact pooled quantile cuts of the severity score."""
+    return profile.quantile_grades(read_panel(spark, base_dir))
+
+
+def approx_quantile_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantile cuts of the severity score and the grade counts they give."""
+    return profile.approx_quantile_grades(read_panel(spark, base_dir))
+
+
+QUANTILE_GRADES_SQL = """
+WITH s AS (SELECT person_id, quarter, CASE WHEN isnan(severity) THEN NULL ELSE severity::DOUBLE END AS severity
+           FROM panel),
+c AS (SELECT quantile_cont(severity, 0.402) AS cut1, quantile_cont(severity, 0.724) AS cut2 FROM s
+      WHERE severity IS NOT NULL)
+SELECT person_id, quarter, severity, cut1, cut2,
+  CASE WHEN severity IS NULL THEN NULL WHEN severity >= cut2 THEN 2 WHEN severity >= cut1 THEN 1 ELSE 0 END::INTEGER
+    AS grade
+FROM s, c
+"""
