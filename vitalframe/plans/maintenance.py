@@ -23,8 +23,17 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], label: str, o
 
 
 def apply_record_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the record change set into the accepted records; returns the new snapshot."""
-    out = maintain.apply_record_changes(accepted_records(spark, base_dir), read_table(spark, base_dir, "record_changes"))
+    """Merge the record change set into the accepted records; returns the new snapshot.
+
+    The accepted snapshot is materialised once in the work folder first, so the three
+    outputs (snapshot, rejects, audit) do not each re-run validation and enrichment.
+    """
+    out_dir = out_dir or new_work_dir(spark, "record-changes")
+    accepted_records(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/base")
+    base = spark.read.parquet(f"{out_dir}/base")
+    changes = read_table(spark, base_dir, "record_changes")
+    changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
+    out = maintain.apply_record_changes(base, spark.read.parquet(f"{out_dir}/changes"))
     path = _write_all(spark, out, "record-changes", out_dir)
     return spark.read.parquet(f"{path}/snapshot")
 
