@@ -211,3 +211,9 @@ def _sql_tag_expr(column: str, dictionary) -> str:
 
 
 TAG_RECORD_MEMOS_SQL = TAG_RECORD_MEMOS_SQL_TEMPLATE.format(expr=_sql_tag_expr("memo", DAILY_TAGS))
+
+RECORDS_IN_RANGE_SQL = """
+SELECT id, user_id, date, weight, systolic, diastolic, blood_sugar,
+  count(*) OVER (PARTITION BY user_id)::BIGINT AS n_in_range
+FROM (""" + ACCEPTED_RECORDS_SQL + """) WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
