@@ -292,3 +292,36 @@ SELECT person_id, quarter, severity, cut1, cut2,
     AS grade
 FROM s, c
 """
+
+_LONG_PROFILE = """
+(SELECT column_name, value FROM (
+  SELECT quarter::DOUBLE AS quarter, age::DOUBLE AS age, severity::DOUBLE AS severity, bmi::DOUBLE AS bmi,
+    waist::DOUBLE AS waist, systolic::DOUBLE AS systolic, diastolic::DOUBLE AS diastolic, fbs::DOUBLE AS fbs,
+    total_chol::DOUBLE AS total_chol, triglyceride::DOUBLE AS triglyceride, hdl::DOUBLE AS hdl, ldl::DOUBLE AS ldl,
+    hemoglobin::DOUBLE AS hemoglobin, ast::DOUBLE AS ast, alt::DOUBLE AS alt, ggt::DOUBLE AS ggt,
+    creatinine::DOUBLE AS creatinine, grade::DOUBLE AS grade FROM """ + _P + """)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (quarter, age, severity, bmi, waist, systolic, diastolic, fbs,
+    total_chol, triglyceride, hdl, ldl, hemoglobin, ast, alt, ggt, creatinine, grade)))
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH t AS (SELECT count(*) AS rows, count(DISTINCT person_id) AS persons, count(DISTINCT quarter) AS quarters FROM panel)
+SELECT column_name, any_value(t.rows)::BIGINT AS rows, any_value(t.persons)::BIGINT AS persons,
+  any_value(t.quarters)::BIGINT AS quarters, count_if(value IS NULL)::BIGINT AS nulls, count(value)::BIGINT AS count,
+  avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min, quantile_cont(value, 0.25) AS p25,
+  quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM """ + _LONG_PROFILE + """, t GROUP BY column_name
+"""
+
+IQR_OUTLIERS_SQL = """
+WITH l AS (SELECT column_name AS metric, value FROM """ + _LONG_PROFILE + """
+           WHERE column_name NOT IN ('quarter', 'age', 'severity', 'grade')),
+q AS (SELECT metric, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75, min(value) AS min,
+      max(value) AS max FROM l WHERE value IS NOT NULL GROUP BY metric),
+f AS (SELECT *, p25 - 1.5 * (p75 - p25) AS lo_fence, p75 + 1.5 * (p75 - p25) AS hi_fence FROM q)
+SELECT f.metric, p25, p75, lo_fence, hi_fence,
+  count_if(l.value < lo_fence OR l.value > hi_fence)::BIGINT AS n_out,
+  count_if(l.value < lo_fence OR l.value > hi_fence) * 100.0 / (SELECT count(*) FROM panel) AS pct_out,
+  any_value(f.min) AS min, any_value(f.max) AS max
+FROM f JOIN l ON l.metric = f.metric GROUP BY f.metric, p25, p75, lo_fence, hi_fence
+"""
