@@ -325,3 +325,84 @@ SELECT f.metric, p25, p75, lo_fence, hi_fence,
   any_value(f.min) AS min, any_value(f.max) AS max
 FROM f JOIN l ON l.metric = f.metric GROUP BY f.metric, p25, p75, lo_fence, hi_fence
 """
+
+_BAND = """CASE WHEN age IS NULL THEN NULL WHEN age < 30 THEN 'lt30' WHEN age < 40 THEN '30s' WHEN age < 50 THEN '40s'
+  WHEN age < 60 THEN '50s' WHEN age < 70 THEN '60s' ELSE '70plus' END"""
+
+# Eligible rows: each grade 0/1 row paired with every row of the same person one quarter later.
+_ELIGIBLE = """(SELECT a.*, coalesce((b.grade = 2)::INT, 0) AS target FROM """ + _P + """ a
+  JOIN panel b ON b.person_id = a.person_id AND b.quarter = a.quarter + 1 WHERE a.grade IN (0, 1))"""
+
+DEMOGRAPHICS_SQL = """
+WITH p AS (SELECT *, """ + _BAND + """ AS band, grade::INTEGER::VARCHAR AS g FROM panel),
+b AS (SELECT * FROM p WHERE quarter = 0),
+gs AS (SELECT g AS a, count(*) AS n FROM p GROUP BY g)
+SELECT 'age_sex' AS view, band AS a, sex AS b, count(*)::BIGINT AS n, NULL::DOUBLE AS pct FROM b GROUP BY band, sex
+UNION ALL SELECT 'smoker_sex', smoker::VARCHAR, sex, count(*), NULL FROM b GROUP BY smoker, sex
+UNION ALL SELECT 'smoking_rate', 'all', NULL, count(*), count_if(smoker) * 100.0 / nullif(count(smoker), 0) FROM b
+UNION ALL SELECT 'smoking_rate', sex, NULL, count(*), count_if(smoker) * 100.0 / nullif(count(smoker), 0)
+  FROM b WHERE sex IN ('M', 'F') GROUP BY sex
+UNION ALL SELECT 'grade_sex', g, sex, count(*), NULL FROM p GROUP BY g, sex
+UNION ALL SELECT 'grade_share', a, NULL, n,
+  CASE WHEN a IS NOT NULL THEN n * 100.0 / (SELECT sum(n) FROM gs WHERE a IS NOT NULL) END FROM gs
+"""
+
+HISTOGRAMS_SQL = """
+WITH l AS (SELECT column_name AS metric, value FROM """ + _LONG_PROFILE + """
+           WHERE column_name NOT IN ('quarter', 'age', 'severity', 'grade') AND value IS NOT NULL),
+r AS (SELECT metric, min(value) AS mn, (max(value) - min(value)) / 60.0 AS w FROM l GROUP BY metric),
+b AS (SELECT l.metric, CASE WHEN r.w = 0 THEN 0 ELSE least(59, greatest(0,
+  CASE WHEN l.value < r.mn + floor((l.value - r.mn) / r.w) * r.w THEN floor((l.value - r.mn) / r.w) - 1
+       WHEN l.value >= r.mn + (floor((l.value - r.mn) / r.w) + 1) * r.w THEN floor((l.value - r.mn) / r.w) + 1
+       ELSE floor((l.value - r.mn) / r.w) END)) END::INTEGER AS bin FROM l JOIN r ON r.metric = l.metric),
+c AS (SELECT metric, bin, count(*) AS n FROM b GROUP BY metric, bin),
+g AS (SELECT r.metric, r.mn, r.w, s.bin FROM r, range(60) s(bin))
+SELECT g.metric, g.bin::INTEGER AS bin, g.mn + g.bin * g.w AS lo, g.mn + (g.bin + 1) * g.w AS hi,
+  coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN c ON c.metric = g.metric AND c.bin = g.bin
+UNION ALL
+SELECT 'age_year', a::INTEGER, a::DOUBLE, a::DOUBLE, count(*)::BIGINT FROM (
+  SELECT printf('%.0f', age::DOUBLE)::DOUBLE AS a FROM panel WHERE quarter = 0 AND age IS NOT NULL) GROUP BY a
+"""
+
+AGE_SEX_RISK_SQL = """
+WITH p AS (SELECT *, """ + _BAND + """ AS band FROM panel WHERE sex IN ('M', 'F')),
+r AS (SELECT band, sex, printf('%.1f', count_if(grade = 2) * 100.0 / count(*))::DOUBLE AS risk_pct FROM p
+      WHERE band IS NOT NULL GROUP BY band, sex),
+e AS (SELECT """ + _BAND + """ AS band, sex, printf('%.2f', avg(target) * 100.0)::DOUBLE AS trans_pct
+      FROM """ + _ELIGIBLE + """ WHERE sex IN ('M', 'F') GROUP BY 1, 2),
+j AS (SELECT r.band, r.sex, r.risk_pct, e.trans_pct FROM r LEFT JOIN e ON e.band = r.band AND e.sex = r.sex)
+SELECT *, CASE WHEN min(risk_pct) OVER () <> 0 THEN max(risk_pct) OVER () / min(risk_pct) OVER () END AS risk_ratio,
+  CASE WHEN min(trans_pct) OVER () <> 0 THEN max(trans_pct) OVER () / min(trans_pct) OVER () END AS trans_ratio
+FROM j
+"""
+
+STRATIFIED_EFFECT_SQL = """
+WITH e AS (SELECT sex, """ + _BAND + """ AS band, smoker, target FROM """ + _ELIGIBLE + """),
+f AS (SELECT * FROM e WHERE sex IS NOT NULL AND smoker IS NOT NULL AND band IS NOT NULL),
+c AS (SELECT sex, band, avg(CASE WHEN NOT smoker THEN target END) AS n_, avg(CASE WHEN smoker THEN target END) AS s_
+      FROM f GROUP BY sex, band
+      UNION ALL SELECT sex, 'all', avg(CASE WHEN NOT smoker THEN target END), avg(CASE WHEN smoker THEN target END)
+      FROM f GROUP BY sex),
+g AS (SELECT s.sex, b.band FROM (VALUES ('M'), ('F')) s(sex),
+      (VALUES ('all'), ('lt30'), ('30s'), ('40s'), ('50s'), ('60s'), ('70plus')) b(band)),
+j AS (SELECT g.sex, g.band, printf('%.2f', c.n_ * 100.0)::DOUBLE AS rate_nonsmoker,
+      printf('%.2f', c.s_ * 100.0)::DOUBLE AS rate_smoker FROM g LEFT JOIN c ON c.sex = g.sex AND c.band = g.band)
+SELECT *, printf('%.2f', rate_smoker - rate_nonsmoker)::DOUBLE AS gap FROM j
+"""
+
+RISK_INFLOW_SQL = """
+WITH o AS (SELECT grade::INTEGER AS g,
+  lead(grade::INTEGER) OVER (PARTITION BY person_id ORDER BY quarter, grade NULLS FIRST) AS nx,
+  lead(1) OVER (PARTITION BY person_id ORDER BY quarter, grade NULLS FIRST) AS has FROM panel),
+pairs AS (SELECT g, nx FROM o WHERE has IS NOT NULL AND g IS NOT NULL AND nx IS NOT NULL),
+p AS (SELECT g, printf('%.3f', count_if(nx = 2) / count(*))::DOUBLE AS p_to_risk FROM pairs GROUP BY g),
+s AS (SELECT grade::INTEGER AS g, count(*) / (SELECT count(grade) FROM panel) AS share FROM panel
+      WHERE grade IS NOT NULL GROUP BY 1),
+j AS (SELECT x.g AS grade, coalesce(s.share, 0) AS share, p.p_to_risk
+      FROM (VALUES (0), (1)) x(g) LEFT JOIN s ON s.g = x.g LEFT JOIN p ON p.g = x.g)
+SELECT grade, share, p_to_risk,
+  CASE WHEN sum(share * p_to_risk) OVER () <> 0 THEN share * p_to_risk * 100.0 / sum(share * p_to_risk) OVER () END
+    AS inflow_pct
+FROM j
+"""
