@@ -392,7 +392,8 @@ def age_sex_risk(panel: DataFrame) -> DataFrame:
     p = panel.withColumn("band", age_band("age")).filter(F.col("sex").isin("M", "F") & F.col("band").isNotNull())
     risk = p.groupBy("band", "sex").agg(
         round_half_even(F.count_if(F.col("grade") == 2) * 100.0 / F.count(F.lit(1)), 1).alias("risk_pct"))
-    el = eligible_rows(p)
+    el = eligible_rows(panel).withColumn("band", age_band("age")).filter(
+        F.col("sex").isin("M", "F") & F.col("band").isNotNull())
     tr = el.groupBy("band", "sex").agg(round_half_even(F.avg("target") * 100.0, 2).alias("trans_pct"))
     out = risk.join(tr, ["band", "sex"], "left")
     mm = out.agg(F.max("risk_pct").alias("_rh"), F.min("risk_pct").alias("_rl"),
