@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalframe.operators import insights
-from vitalframe.plans.records import accepted_records
+from vitalframe.plans.records import ACCEPTED_RECORDS_SQL, accepted_records
 from vitalframe.sources.tables import read_table
 
 
@@ -33,3 +33,19 @@ def welch_effects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adjusted_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.adjusted_effects(insights.welch_effects(read_table(spark, base_dir, "checkups")))
+
+
+# ---- DuckDB statements of the same results ----
+
+
+PERSONAL_BAND_LABELS_SQL = """
+WITH a AS (""" + ACCEPTED_RECORDS_SQL + """),
+f AS (SELECT id, user_id, 'blood_sugar' AS field, blood_sugar::DOUBLE AS v, memo FROM a
+      UNION ALL SELECT id, user_id, 'systolic', systolic::DOUBLE, memo FROM a),
+s AS (SELECT user_id, field, median(v) AS med, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS sd
+      FROM f GROUP BY user_id, field)
+SELECT f.id, f.user_id, f.field,
+  CASE WHEN v > med + 0.5 * sd THEN 'up' WHEN v < med - 0.5 * sd THEN 'down' ELSE 'usual' END AS label,
+  CASE WHEN memo = '' THEN '없음' ELSE memo END AS text
+FROM f JOIN s ON s.user_id = f.user_id AND s.field = f.field
+"""
