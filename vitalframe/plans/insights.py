@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalframe.functions.tags import DAILY_TAGS
 from vitalframe.operators import insights
 from vitalframe.plans.records import ACCEPTED_RECORDS_SQL, accepted_records
 from vitalframe.sources.tables import read_table
@@ -49,3 +50,28 @@ SELECT f.id, f.user_id, f.field,
   CASE WHEN memo = '' THEN '없음' ELSE memo END AS text
 FROM f JOIN s ON s.user_id = f.user_id AND s.field = f.field
 """
+
+EVENT_DELTAS_SQL = """
+WITH a AS (""" + ACCEPTED_RECORDS_SQL + """),
+m AS (SELECT user_id, count(*) AS n, list_sort(list(systolic))[count(*) // 2 + 1] AS sb,
+        list_sort(list(blood_sugar))[count(*) // 2 + 1] AS gb FROM a GROUP BY user_id HAVING count(*) >= 10),
+t AS (SELECT a.*, {tag} AS tag FROM a),
+d AS (SELECT t.user_id, t.tag, count(*) AS n, any_value(m.sb) AS sb, any_value(m.gb) AS gb,
+        printf('%.1f', sum(t.systolic - m.sb) / count(*))::DOUBLE AS sys_delta,
+        printf('%.1f', sum(t.blood_sugar - m.gb) / count(*))::DOUBLE AS sugar_delta, min(t.id) AS first_id
+      FROM t JOIN m ON m.user_id = t.user_id WHERE t.tag IS NOT NULL GROUP BY t.user_id, t.tag HAVING count(*) >= 5)
+SELECT user_id, tag, n::BIGINT AS n, sb::INTEGER AS sys_baseline, gb::INTEGER AS sugar_baseline, sys_delta, sugar_delta,
+  row_number() OVER (PARTITION BY user_id ORDER BY abs(sugar_delta) + abs(sys_delta) DESC, first_id)::INTEGER AS "order"
+FROM d
+"""
+
+
+def _sql_tag_expr(column: str, dictionary) -> str:
+    parts = []
+    for tag, kws in dictionary:
+        cond = " OR ".join(f"contains({column}, '{k}')" for k in kws)
+        parts.append(f"WHEN {cond} THEN '{tag}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+EVENT_DELTAS_SQL = EVENT_DELTAS_SQL.replace("{tag}", _sql_tag_expr("a.memo", DAILY_TAGS))
