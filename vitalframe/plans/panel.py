@@ -406,3 +406,64 @@ SELECT grade, share, p_to_risk,
     AS inflow_pct
 FROM j
 """
+
+BINARY_RISK_RATIO_SQL = """
+WITH e AS """ + _ELIGIBLE + """,
+base AS (SELECT avg(target) AS b FROM e),
+v AS (SELECT 'smoker' AS variable, smoker::VARCHAR AS value, target, smoker::INT::DOUBLE AS ind FROM e
+      UNION ALL SELECT 'sex', sex, target, (sex = 'M')::INT::DOUBLE FROM e),
+g AS (SELECT variable, value, count(*) AS rows, printf('%.2f', avg(target) * 100.0)::DOUBLE AS rate_pct
+      FROM v GROUP BY variable, value),
+r AS (SELECT variable, CASE WHEN var_samp(ind) > 0 AND var_samp(target) > 0 THEN abs(corr(ind, target)) END AS abs_r
+      FROM v WHERE value IS NOT NULL GROUP BY variable)
+SELECT g.variable, g.value, g.rows::BIGINT AS rows, g.rate_pct, printf('%.2f', g.rate_pct / (100.0 * base.b))::DOUBLE AS vs_base,
+  CASE WHEN min(g.rate_pct) OVER w <> 0 THEN max(g.rate_pct) OVER w / min(g.rate_pct) OVER w END AS ratio, r.abs_r
+FROM g JOIN r ON r.variable = g.variable, base
+WINDOW w AS (PARTITION BY g.variable)
+"""
+
+ATTENDANCE_EFFECT_SQL = """
+WITH p AS (SELECT *, quarter - lag(quarter) OVER (PARTITION BY person_id ORDER BY quarter) AS gap,
+             count(*) OVER (PARTITION BY person_id) AS visits FROM panel),
+e AS (SELECT a.gap, a.visits, coalesce((b.grade = 2)::INT, 0) AS target FROM p a
+      JOIN panel b ON b.person_id = a.person_id AND b.quarter = a.quarter + 1
+      WHERE a.grade IN (0, 1) AND a.gap IS NOT NULL),
+g AS (SELECT 'gap' AS view, least(gap, 3)::INTEGER::VARCHAR AS bucket, count(*) AS rows,
+      printf('%.2f', avg(target) * 100.0)::DOUBLE AS rate_pct FROM e GROUP BY 2),
+v AS (SELECT 'visits' AS view, CASE WHEN visits <= 15 THEN 'le15' WHEN visits <= 17 THEN '16_17'
+      WHEN visits <= 19 THEN '18_19' ELSE '20' END AS bucket, count(*) AS rows,
+      printf('%.2f', avg(target) * 100.0)::DOUBLE AS rate_pct FROM e WHERE visits <= 20 GROUP BY 2)
+SELECT view, bucket, rows::BIGINT AS rows, rate_pct, max(rate_pct) OVER () - min(rate_pct) OVER () AS spread FROM g
+UNION ALL SELECT view, bucket, rows::BIGINT, rate_pct, NULL FROM v
+"""
+
+FEATURE_SCREEN_SQL = """
+WITH e AS """ + _ELIGIBLE + """,
+l AS (SELECT column_name AS feature, value, target FROM (SELECT bmi::DOUBLE AS bmi, waist::DOUBLE AS waist,
+  systolic::DOUBLE AS systolic, diastolic::DOUBLE AS diastolic, fbs::DOUBLE AS fbs, total_chol::DOUBLE AS total_chol,
+  triglyceride::DOUBLE AS triglyceride, hdl::DOUBLE AS hdl, ldl::DOUBLE AS ldl, hemoglobin::DOUBLE AS hemoglobin,
+  ast::DOUBLE AS ast, alt::DOUBLE AS alt, ggt::DOUBLE AS ggt, creatinine::DOUBLE AS creatinine, age::DOUBLE AS age,
+  target::DOUBLE AS target FROM e)
+  UNPIVOT (value FOR column_name IN (bmi, waist, systolic, diastolic, fbs, total_chol, triglyceride, hdl, ldl,
+    hemoglobin, ast, alt, ggt, creatinine, age))),
+t AS (SELECT feature, CASE WHEN count(*) >= 2 AND var_samp(value) > 0 AND var_samp(target) > 0
+      THEN corr(value, target) END AS trans_r FROM l GROUP BY feature),
+pl AS (SELECT column_name AS feature, value, grade FROM (SELECT bmi::DOUBLE AS bmi, waist::DOUBLE AS waist,
+  systolic::DOUBLE AS systolic, diastolic::DOUBLE AS diastolic, fbs::DOUBLE AS fbs, total_chol::DOUBLE AS total_chol,
+  triglyceride::DOUBLE AS triglyceride, hdl::DOUBLE AS hdl, ldl::DOUBLE AS ldl, hemoglobin::DOUBLE AS hemoglobin,
+  ast::DOUBLE AS ast, alt::DOUBLE AS alt, ggt::DOUBLE AS ggt, creatinine::DOUBLE AS creatinine, age::DOUBLE AS age,
+  grade::DOUBLE AS grade FROM """ + _P + """)
+  UNPIVOT (value FOR column_name IN (bmi, waist, systolic, diastolic, fbs, total_chol, triglyceride, hdl, ldl,
+    hemoglobin, ast, alt, ggt, creatinine, age))),
+g AS (SELECT feature, CASE WHEN count(*) >= 2 AND var_samp(value) > 0 AND var_samp(grade) > 0
+      THEN printf('%.3f', abs(corr(value, grade)))::DOUBLE END AS grade_abs FROM pl WHERE grade IS NOT NULL
+      GROUP BY feature),
+j AS (SELECT t.feature, t.trans_r, printf('%.3f', abs(t.trans_r))::DOUBLE AS trans_abs, g.grade_abs FROM t
+      LEFT JOIN g ON g.feature = t.feature)
+SELECT feature, trans_r, trans_abs, grade_abs,
+  CASE WHEN trans_r IS NULL THEN NULL WHEN trans_r >= 0 THEN 'up' ELSE 'down' END AS direction,
+  CASE WHEN grade_abs > 0 THEN printf('%.2f', trans_abs / grade_abs)::DOUBLE END AS bubble,
+  coalesce(abs(trans_r) >= 0.05, false) AS keep,
+  row_number() OVER (ORDER BY trans_abs DESC NULLS LAST, feature)::INTEGER AS rank
+FROM j
+"""
