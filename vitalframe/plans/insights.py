@@ -75,3 +75,59 @@ def _sql_tag_expr(column: str, dictionary) -> str:
 
 
 EVENT_DELTAS_SQL = EVENT_DELTAS_SQL.replace("{tag}", _sql_tag_expr("a.memo", DAILY_TAGS))
+
+WELCH_EFFECTS_SQL = """
+WITH c AS (SELECT c.*, {ctag} AS tag FROM checkups c
+           WHERE user_id IN (SELECT user_id FROM checkups GROUP BY user_id HAVING count(*) >= 6)),
+pairs AS (SELECT * FROM (VALUES {pairs}) t(pair, ptag, metric)),
+l AS (SELECT c.user_id, c.tag, p.pair, p.ptag, p.metric,
+        CASE p.metric WHEN 'systolic' THEN c.systolic::DOUBLE WHEN 'fbs' THEN c.fbs::DOUBLE WHEN 'bmi' THEN c.bmi
+          WHEN 'triglyceride' THEN c.triglyceride::DOUBLE WHEN 'ggt' THEN c.ggt::DOUBLE
+          WHEN 'diastolic' THEN c.diastolic::DOUBLE END AS v
+      FROM c, pairs p),
+g AS (SELECT user_id, pair, ptag AS tag, metric,
+        count_if(coalesce(tag = ptag, false)) AS n1, count_if(NOT coalesce(tag = ptag, false)) AS n2,
+        avg(CASE WHEN coalesce(tag = ptag, false) THEN v END) AS m1, avg(CASE WHEN NOT coalesce(tag = ptag, false) THEN v END) AS m2,
+        coalesce(var_samp(CASE WHEN coalesce(tag = ptag, false) THEN v END), 0) AS v1,
+        coalesce(var_samp(CASE WHEN NOT coalesce(tag = ptag, false) THEN v END), 0) AS v2
+      FROM l WHERE v IS NOT NULL GROUP BY user_id, pair, ptag, metric),
+s AS (SELECT *, v1 / n1 AS a, v2 / n2 AS b FROM g WHERE n1 >= 4 AND n2 >= 2),
+t AS (SELECT *, sqrt(a + b) AS se, m1 - m2 AS delta_raw,
+        (a + b) * (a + b) / (a * a / greatest(n1 - 1, 1) + b * b / greatest(n2 - 1, 1)) AS df FROM s WHERE a + b > 0),
+z AS (SELECT *, abs(delta_raw / se) * (1 - 1 / (4 * df)) / sqrt(1 + (delta_raw / se) * (delta_raw / se) / (2 * df)) / sqrt(2)
+        AS x FROM t),
+u AS (SELECT *, 1 / (1 + 0.3275911 * x) AS uu FROM z)
+SELECT user_id, tag, metric, n1::BIGINT AS n, printf('%.1f', delta_raw)::DOUBLE AS delta,
+  printf('%.1f', delta_raw - 1.96 * se)::DOUBLE AS ci_low, printf('%.1f', delta_raw + 1.96 * se)::DOUBLE AS ci_high,
+  CASE WHEN delta_raw > 0 THEN 'increase' ELSE 'decrease' END AS direction, se, df,
+  exp(-x * x) * (0.254829592 * uu - 0.284496736 * uu ^ 2 + 1.421413741 * uu ^ 3 - 1.453152027 * uu ^ 4
+                 + 1.061405429 * uu ^ 5) AS p
+FROM u
+"""
+
+ADJUSTED_EFFECTS_SQL = """
+WITH w AS (""" + "{welch}" + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY p, pair) AS rk,
+        count(*) OVER (PARTITION BY user_id) AS m FROM w),
+q AS (SELECT *, least(min(p * m / rk) OVER (PARTITION BY user_id ORDER BY rk DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1.0) AS q FROM r),
+v AS (SELECT *, CASE WHEN q < 0.05 AND (ci_low > 0 OR ci_high < 0) THEN 'significant' ELSE 'inconclusive' END AS verdict,
+        printf('%.4f', p)::DOUBLE AS p4, printf('%.4f', q)::DOUBLE AS q4 FROM q)
+SELECT user_id, tag, metric, p4, q, q4, verdict,
+  row_number() OVER (PARTITION BY user_id ORDER BY (verdict <> 'significant')::INT, q4, pair)::INTEGER AS position,
+  count_if(verdict = 'significant') OVER (PARTITION BY user_id)::BIGINT AS n_significant
+FROM v
+"""
+
+
+def _welch_sql() -> str:
+    from vitalframe.functions.tags import CHECKUP_TAGS
+    pairs = ", ".join(f"({i}, '{t}', '{m}')" for i, (t, m) in enumerate(insights.PAIRS))
+    return (WELCH_EFFECTS_SQL.replace("{ctag}", _sql_tag_expr("coalesce(c.memo, '')", CHECKUP_TAGS))
+            .replace("{pairs}", pairs))
+
+
+WELCH_EFFECTS_SQL = _welch_sql()
+ADJUSTED_EFFECTS_SQL = ADJUSTED_EFFECTS_SQL.replace(
+    "{welch}", WELCH_EFFECTS_SQL.replace("SELECT user_id, tag, metric, n1::BIGINT AS n,",
+                                         "SELECT user_id, pair, tag, metric, n1::BIGINT AS n,"))
