@@ -131,3 +131,28 @@ WELCH_EFFECTS_SQL = _welch_sql()
 ADJUSTED_EFFECTS_SQL = ADJUSTED_EFFECTS_SQL.replace(
     "{welch}", WELCH_EFFECTS_SQL.replace("SELECT user_id, tag, metric, n1::BIGINT AS n,",
                                          "SELECT user_id, pair, tag, metric, n1::BIGINT AS n,"))
+
+EVENT_FINDINGS_SQL = """
+WITH d AS (""" + EVENT_DELTAS_SQL + """),
+b AS (SELECT user_id, tag AS best, sys_delta AS b_sys, sugar_delta AS b_sugar FROM (SELECT *, row_number() OVER
+        (PARTITION BY user_id ORDER BY sys_delta, "order") AS k FROM d) WHERE k = 1),
+wb AS (SELECT user_id, tag AS worst_bp, sys_delta AS wb_sys FROM (SELECT *, row_number() OVER
+        (PARTITION BY user_id ORDER BY sys_delta DESC, "order") AS k FROM d) WHERE k = 1),
+ws AS (SELECT user_id, tag AS worst_sugar, sugar_delta AS ws_sugar FROM (SELECT *, row_number() OVER
+        (PARTITION BY user_id ORDER BY sugar_delta DESC, "order") AS k FROM d) WHERE k = 1),
+m AS (SELECT user_id, count(*) AS n FROM (""" + ACCEPTED_RECORDS_SQL + """) GROUP BY user_id),
+j AS (SELECT m.user_id, m.n >= 10 AS enough, b.best, wb.worst_bp, ws.worst_sugar, b_sys <= -3 AS lowers_bp,
+        wb_sys >= 4 AS raises_bp, ws_sugar >= 5 AS raises_sugar,
+        (b_sys <= -3) AND (ws_sugar >= 5) AND (b_sugar > -0.6 * ws_sugar) AS not_offset
+      FROM m LEFT JOIN b ON b.user_id = m.user_id LEFT JOIN wb ON wb.user_id = m.user_id
+      LEFT JOIN ws ON ws.user_id = m.user_id)
+SELECT user_id,
+  CASE WHEN NOT enough THEN 'too_few_records'
+       WHEN coalesce(lowers_bp OR raises_bp OR raises_sugar OR not_offset, false) THEN 'findings'
+       ELSE 'no_association' END AS status,
+  CASE WHEN enough THEN best END AS best, CASE WHEN enough THEN worst_bp END AS worst_bp,
+  CASE WHEN enough THEN worst_sugar END AS worst_sugar, CASE WHEN enough THEN lowers_bp END AS lowers_bp,
+  CASE WHEN enough THEN raises_bp END AS raises_bp, CASE WHEN enough THEN raises_sugar END AS raises_sugar,
+  CASE WHEN enough THEN not_offset END AS not_offset
+FROM j
+"""
