@@ -11,33 +11,26 @@ complete version is the table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.operators import maintain
+from vitalframe.session import list_children, path_exists
 from vitalframe.sources.schemas import RECORD_CHANGES
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _versions(out_dir: str) -> list[int]:
-    root = _local(f"{out_dir}/table")
-    if not os.path.isdir(root):
-        return []
+def _versions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Complete table versions (both outputs committed) under ``out_dir``."""
     out = []
-    for name in os.listdir(root):
-        if name.startswith("v=") and os.path.exists(os.path.join(root, name, "records", "_SUCCESS")) \
-                and os.path.exists(os.path.join(root, name, "rejected", "_SUCCESS")):
+    for name in list_children(spark, f"{out_dir}/table"):
+        if name.startswith("v=") and path_exists(spark, f"{out_dir}/table/{name}/records/_SUCCESS") \
+                and path_exists(spark, f"{out_dir}/table/{name}/rejected/_SUCCESS"):
             out.append(int(name[2:]))
     return sorted(out)
 
 
-def latest_version(out_dir: str, below: int | None = None) -> int | None:
-    vs = [v for v in _versions(out_dir) if below is None or v < below]
+def latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> int | None:
+    vs = [v for v in _versions(spark, out_dir) if below is None or v < below]
     return vs[-1] if vs else None
 
 
@@ -62,7 +55,7 @@ def start_change_merge(spark: SparkSession, base_snapshot_path: str, source_dir:
         touched = new.select(key.alias("id")).filter(F.col("id").isNotNull()).distinct()
         log_touched = log.withColumn("_key", key).join(touched.withColumnRenamed("id", "_key"), "_key",
                                                          "left_semi").drop("_key")
-        prev = latest_version(out_dir, below=batch_id)
+        prev = latest_version(spark, out_dir, below=batch_id)
         if prev is None:
             current, cur_rej = base, None
         else:
@@ -83,7 +76,7 @@ def start_change_merge(spark: SparkSession, base_snapshot_path: str, source_dir:
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
-    v = latest_version(out_dir)
+    v = latest_version(spark, out_dir)
     if v is None:
         raise FileNotFoundError(f"no complete table version under {out_dir}")
     return spark.read.parquet(f"{out_dir}/table/v={v}/records")
