@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ def train_transition_model(spark: SparkSession, base_dir: str, n: int | None = N
                            ) -> DataFrame:
     """Coefficients (standardised scale) of the final ridge logistic model, one row per feature."""
     path = model_dir or new_work_dir(spark, "transition-model")
-    out = train_and_save(spark, base_dir, path, n)
+    train_and_save(spark, base_dir, path, n)
     loaded = models.load_model(spark, path)
     return models.coefficient_rows(spark, loaded[0], loaded[1])
 
