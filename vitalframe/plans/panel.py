@@ -467,3 +467,25 @@ SELECT feature, trans_r, trans_abs, grade_abs,
   row_number() OVER (ORDER BY trans_abs DESC NULLS LAST, feature)::INTEGER AS rank
 FROM j
 """
+
+
+def _correlation_sql() -> str:
+    cols = profile.CORR_COLUMNS
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            r = "1.0" if a == b else "corr(x, y)"
+            parts.append(
+                f"SELECT '{a}' AS a, '{b}' AS b, count(*)::BIGINT AS n, CASE WHEN count(*) >= 2 AND var_samp(x) > 0 "
+                f"AND var_samp(y) > 0 THEN {r} END AS r FROM (SELECT {a}::DOUBLE AS x, {b}::DOUBLE AS y FROM p) "
+                f"WHERE x IS NOT NULL AND y IS NOT NULL")
+    upper = "\nUNION ALL ".join(parts)
+    return ("WITH p AS " + _P + ",\nu AS (" + upper + "),\n"
+            "f AS (SELECT a, b, n, r FROM u UNION ALL SELECT b, a, n, r FROM u WHERE a <> b)\n"
+            "SELECT a, b, n, r, CASE WHEN b = 'grade' AND a <> 'grade' THEN (row_number() OVER (PARTITION BY "
+            "b = 'grade' AND a <> 'grade' ORDER BY abs(r) DESC NULLS LAST, a))::INTEGER END AS grade_rank FROM f")
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+REDUNDANT_PAIRS_SQL = ("SELECT a, b, r FROM (" + CORRELATION_MATRIX_SQL + ") WHERE a < b AND a <> 'grade' "
+                       "AND b <> 'grade' AND r IS NOT NULL AND abs(r) >= 0.7")
