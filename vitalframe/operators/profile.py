@@ -359,7 +359,8 @@ def risk_inflow(panel: DataFrame) -> DataFrame:
 
 
 def with_gaps(panel: DataFrame) -> DataFrame:
-    w = Window.partitionBy("person_id").orderBy("quarter")
+    from vitalframe.operators.features import person_window
+    w = person_window()
     return panel.withColumn("gap", F.col("quarter") - F.lag("quarter").over(w))
 
 

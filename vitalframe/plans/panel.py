@@ -423,8 +423,11 @@ WINDOW w AS (PARTITION BY g.variable)
 """
 
 ATTENDANCE_EFFECT_SQL = """
-WITH p AS (SELECT *, quarter - lag(quarter) OVER (PARTITION BY person_id ORDER BY quarter) AS gap,
-             count(*) OVER (PARTITION BY person_id) AS visits FROM panel),
+WITH p AS (SELECT *, quarter - lag(quarter) OVER (PARTITION BY person_id ORDER BY quarter, bmi ASC NULLS FIRST,
+               systolic ASC NULLS FIRST, diastolic ASC NULLS FIRST, fbs ASC NULLS FIRST, ldl ASC NULLS FIRST,
+               hdl ASC NULLS FIRST, triglyceride ASC NULLS FIRST, waist ASC NULLS FIRST, ggt ASC NULLS FIRST,
+               grade ASC NULLS FIRST) AS gap,
+             count(*) OVER (PARTITION BY person_id) AS visits FROM """ + _P + """),
 e AS (SELECT a.gap, a.visits, coalesce((b.grade = 2)::INT, 0) AS target FROM p a
       JOIN panel b ON b.person_id = a.person_id AND b.quarter = a.quarter + 1
       WHERE a.grade IN (0, 1) AND a.gap IS NOT NULL),
@@ -489,3 +492,44 @@ def _correlation_sql() -> str:
 CORRELATION_MATRIX_SQL = _correlation_sql()
 REDUNDANT_PAIRS_SQL = ("SELECT a, b, r FROM (" + CORRELATION_MATRIX_SQL + ") WHERE a < b AND a <> 'grade' "
                        "AND b <> 'grade' AND r IS NOT NULL AND abs(r) >= 0.7")
+
+
+_KEY = ["bmi", "systolic", "diastolic", "fbs", "ldl", "hdl", "triglyceride", "waist", "ggt"]
+# Clipped and log-transformed model inputs next to the unchanged columns.
+_CLIPPED = """(SELECT person_id, quarter, grade::INTEGER AS grade, waist::DOUBLE AS waist, hdl::DOUBLE AS hdl,
+  ldl::DOUBLE AS ldl, c.bmi, c.systolic, c.diastolic, c.fbs, c.triglyceride, c.ggt
+  FROM """ + _P + """ x
+  JOIN LATERAL (SELECT
+    CASE WHEN x.bmi IS NULL THEN NULL ELSE least(greatest(x.bmi::DOUBLE, 12), 50) END AS bmi,
+    CASE WHEN x.systolic IS NULL THEN NULL ELSE least(greatest(x.systolic::DOUBLE, 70), 250) END AS systolic,
+    CASE WHEN x.diastolic IS NULL THEN NULL ELSE least(greatest(x.diastolic::DOUBLE, 40), 150) END AS diastolic,
+    CASE WHEN x.fbs IS NULL THEN NULL ELSE least(greatest(x.fbs::DOUBLE, 50), 400) END AS fbs,
+    CASE WHEN x.triglyceride IS NULL THEN NULL ELSE ln(1 + least(greatest(x.triglyceride::DOUBLE, 20), 1000)) END
+      AS triglyceride,
+    CASE WHEN x.ggt IS NULL THEN NULL ELSE ln(1 + least(greatest(x.ggt::DOUBLE, 5), 500)) END AS ggt) c ON true)"""
+
+
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in [*_KEY, "grade"])
+
+
+def _lag_sql() -> str:
+    w = f"OVER (PARTITION BY person_id ORDER BY quarter, {_TIES})"
+    cols = [f"quarter - lag(quarter) {w} AS gap"]
+    for c in _KEY:
+        cols.append(f"lag({c}) {w} AS {c}_lag1")
+        cols.append(f"CASE WHEN quarter - lag(quarter) {w} <> 0 THEN ({c} - lag({c}) {w}) / "
+                    f"(quarter - lag(quarter) {w}) END AS {c}_d1")
+    cols.append(f"lag(grade) {w} AS grade_lag1")
+    return "SELECT person_id, quarter, " + ", ".join(cols) + " FROM " + _CLIPPED
+
+
+def _rolling_sql() -> str:
+    w = f"OVER (PARTITION BY person_id ORDER BY quarter, {_TIES} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
+    cols = []
+    for c in _KEY:
+        cols += [f"avg({c}) {w} AS {c}_ma4", f"stddev_samp({c}) {w} AS {c}_std4", f"{c} - avg({c}) {w} AS {c}_dev"]
+    return "SELECT person_id, quarter, " + ", ".join(cols) + " FROM " + _CLIPPED
+
+
+LAG_FEATURES_SQL = _lag_sql()
+ROLLING_FEATURES_SQL = _rolling_sql()
