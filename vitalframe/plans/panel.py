@@ -422,11 +422,8 @@ FROM g JOIN r ON r.variable = g.variable, base
 WINDOW w AS (PARTITION BY g.variable)
 """
 
-ATTENDANCE_EFFECT_SQL = """
-WITH p AS (SELECT *, quarter - lag(quarter) OVER (PARTITION BY person_id ORDER BY quarter, bmi ASC NULLS FIRST,
-               systolic ASC NULLS FIRST, diastolic ASC NULLS FIRST, fbs ASC NULLS FIRST, ldl ASC NULLS FIRST,
-               hdl ASC NULLS FIRST, triglyceride ASC NULLS FIRST, waist ASC NULLS FIRST, ggt ASC NULLS FIRST,
-               grade ASC NULLS FIRST) AS gap,
+ATTENDANCE_EFFECT_SQL_TEMPLATE = """
+WITH p AS (SELECT *, quarter - lag(quarter) OVER (PARTITION BY person_id ORDER BY quarter, {ties}) AS gap,
              count(*) OVER (PARTITION BY person_id) AS visits FROM """ + _P + """),
 e AS (SELECT a.gap, a.visits, coalesce((b.grade = 2)::INT, 0) AS target FROM p a
       JOIN panel b ON b.person_id = a.person_id AND b.quarter = a.quarter + 1
@@ -497,7 +494,8 @@ REDUNDANT_PAIRS_SQL = ("SELECT a, b, r FROM (" + CORRELATION_MATRIX_SQL + ") WHE
 _KEY = ["bmi", "systolic", "diastolic", "fbs", "ldl", "hdl", "triglyceride", "waist", "ggt"]
 # Clipped and log-transformed model inputs next to the unchanged columns.
 _CLIPPED = """(SELECT person_id, quarter, grade::INTEGER AS grade, waist::DOUBLE AS waist, hdl::DOUBLE AS hdl,
-  ldl::DOUBLE AS ldl, c.bmi, c.systolic, c.diastolic, c.fbs, c.triglyceride, c.ggt
+  ldl::DOUBLE AS ldl, c.bmi, c.systolic, c.diastolic, c.fbs, c.triglyceride, c.ggt, severity, c.total_chol,
+  hemoglobin, c.ast, c.alt, creatinine, age, sex, smoker
   FROM """ + _P + """ x
   JOIN LATERAL (SELECT
     CASE WHEN x.bmi IS NULL THEN NULL ELSE least(greatest(x.bmi::DOUBLE, 12), 50) END AS bmi,
@@ -506,10 +504,14 @@ _CLIPPED = """(SELECT person_id, quarter, grade::INTEGER AS grade, waist::DOUBLE
     CASE WHEN x.fbs IS NULL THEN NULL ELSE least(greatest(x.fbs::DOUBLE, 50), 400) END AS fbs,
     CASE WHEN x.triglyceride IS NULL THEN NULL ELSE ln(1 + least(greatest(x.triglyceride::DOUBLE, 20), 1000)) END
       AS triglyceride,
-    CASE WHEN x.ggt IS NULL THEN NULL ELSE ln(1 + least(greatest(x.ggt::DOUBLE, 5), 500)) END AS ggt) c ON true)"""
+    CASE WHEN x.ggt IS NULL THEN NULL ELSE ln(1 + least(greatest(x.ggt::DOUBLE, 5), 500)) END AS ggt,
+    CASE WHEN x.total_chol IS NULL THEN NULL ELSE least(greatest(x.total_chol::DOUBLE, 80), 400) END AS total_chol,
+    CASE WHEN x.ast IS NULL THEN NULL ELSE ln(1 + least(greatest(x.ast::DOUBLE, 5), 300)) END AS ast,
+    CASE WHEN x.alt IS NULL THEN NULL ELSE ln(1 + least(greatest(x.alt::DOUBLE, 3), 300)) END AS alt) c ON true)"""
 
 
-_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in [*_KEY, "grade"])
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in [*_KEY, "grade", "severity", "total_chol", "hemoglobin", "ast", "alt",
+                                                   "creatinine", "age", "sex", "smoker"])
 
 
 def _lag_sql() -> str:
@@ -533,3 +535,43 @@ def _rolling_sql() -> str:
 
 LAG_FEATURES_SQL = _lag_sql()
 ROLLING_FEATURES_SQL = _rolling_sql()
+
+
+def _next_visit_sql() -> str:
+    w = f"OVER (PARTITION BY person_id ORDER BY quarter, {_TIES})"
+    wr = f"OVER (PARTITION BY person_id ORDER BY quarter, {_TIES} ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
+    metrics = ["bmi", "waist", "systolic", "diastolic", "fbs", "total_chol", "triglyceride", "hdl", "ldl",
+               "hemoglobin", "ast", "alt", "ggt", "creatinine"]
+    cols = ["person_id", "quarter", "age::DOUBLE AS age"] + [f"{m}::DOUBLE AS {m}" for m in metrics]
+    for c in _KEY:
+        cols += [f"lag({c}::DOUBLE) {w} AS {c}_lag1", f"{c}::DOUBLE - lag({c}::DOUBLE) {w} AS {c}_d1",
+                 f"avg({c}::DOUBLE) {wr} AS {c}_ma4", f"stddev_samp({c}::DOUBLE) {wr} AS {c}_std4"]
+    cols += [f"lag(grade::INTEGER) {w} AS grade_lag1", f"lag(severity::DOUBLE) {w} AS severity_lag1",
+             "coalesce((sex = 'M')::INTEGER, 0) AS is_male", "smoker::INTEGER AS smoker_i",
+             f"coalesce((lead(grade::INTEGER) {w} = 2)::INTEGER, 0) AS target", f"lead(1) {w} AS _has_next"]
+    return ("SELECT * EXCLUDE (_has_next) FROM (SELECT " + ", ".join(cols) + " FROM " + _P
+            + ") WHERE _has_next IS NOT NULL")
+
+
+NEXT_VISIT_FEATURES_SQL = _next_visit_sql()
+
+BASELINE_DEVIATION_SQL = """
+WITH o AS (SELECT person_id, quarter, fbs::DOUBLE AS fbs, systolic::DOUBLE AS systolic, bmi::DOUBLE AS bmi,
+  median(fbs::DOUBLE) OVER w AS mf, median(systolic::DOUBLE) OVER w AS ms, median(bmi::DOUBLE) OVER w AS mb
+  FROM """ + _P + """
+  WINDOW w AS (PARTITION BY person_id ORDER BY quarter, fbs ASC NULLS FIRST, systolic ASC NULLS FIRST,
+               bmi ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+d AS (SELECT person_id, quarter,
+  CASE WHEN fbs IS NULL THEN NULL WHEN mf IS NULL THEN 0.0 ELSE fbs - mf END AS dfbs,
+  CASE WHEN systolic IS NULL THEN NULL WHEN ms IS NULL THEN 0.0 ELSE systolic - ms END AS dsys,
+  CASE WHEN bmi IS NULL THEN NULL WHEN mb IS NULL THEN 0.0 ELSE bmi - mb END AS dbmi FROM o),
+s AS (SELECT *, dfbs / 12.0 + dsys / 10.0 + dbmi / 1.2 AS score FROM d),
+b AS (SELECT *, CASE WHEN score IS NULL THEN NULL WHEN score > 1.2 THEN 'worse_strong' WHEN score > 0.5 THEN 'worse'
+  WHEN score < -1.0 THEN 'better_strong' WHEN score < -0.4 THEN 'better' ELSE 'neutral' END AS band FROM s)
+SELECT *, CASE WHEN band IS DISTINCT FROM 'worse_strong' THEN NULL
+  WHEN dfbs >= dsys AND dfbs > 6 THEN 'diet' WHEN dsys > 6 AND dfbs > 4 THEN 'alcohol' ELSE 'stress' END AS habit
+FROM b
+"""
+
+
+ATTENDANCE_EFFECT_SQL = ATTENDANCE_EFFECT_SQL_TEMPLATE.replace("{ties}", _TIES)
