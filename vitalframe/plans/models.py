@@ -184,7 +184,8 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
         test = all_rows.filter(F.col("side") == "test")
         train_all = all_rows.filter(F.col("side") == "train")
         train_persons = train_all.select("person_id").distinct()
-        for s in sizes:
+        n_train = train_persons.count()
+        for s in sorted({min(x, n_train) for x in person_sizes}):
             ids = sampling.sample_person_ids(train_persons, s, seed)
             train = train_all.join(ids, "person_id", "left_semi")
             ap, auc = run(tp, train, test, features.FEATURES)
