@@ -4,7 +4,9 @@ A plain ``row_number()`` over an unpartitioned window pulls every row into one
 task.  Here the data is range-partitioned and sorted in parallel; each row's
 position inside its partition comes from ``monotonically_increasing_id`` (whose
 low 33 bits are the in-partition row index) and a tiny per-partition count
-table, broadcast back, turns local positions into global ranks.
+table, broadcast back, turns local positions into global ranks.  The positioned
+rows are checkpointed to the shared checkpoint folder first, so both uses see the
+same layout and a lost executor cannot re-derive different positions.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalframe.session import checkpoint_root
+
 
 def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``rank_col`` following ``order_cols`` (which must form a total order)."""
@@ -21,6 +25,11 @@ def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partiti
     local = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("bigint") * (1 << 33))))
+    # Partition ids and in-partition positions depend on the physical layout, which may differ between
+    # two evaluations (adaptive coalescing, shuffle fetch order).  Materialise them once in the shared
+    # checkpoint folder so the per-partition counts and the ranked rows come from the same data.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -80,7 +89,8 @@ def cumulative_sums(df: DataFrame, order_cols: list, sum_cols: list[str], partit
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    d = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(spark)
+    d = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     tot = d.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
