@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints written for global ranks are dropped once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # cp949 (MS949) is outside Spark 4's default charset list; the screening CSV needs it.
     "spark.sql.legacy.javaCharsets": "true",
 }
