@@ -37,3 +37,19 @@ def test_approx_grading_within_bounds(spark, sf001):
     ties = int(np.isin(vals, [approx.cut1, approx.cut2]).sum())
     for g, name in ((0, "n0"), (1, "n1"), (2, "n2")):
         assert abs(approx[name] - counts[g]) <= 0.002 * n + ties + 1
+
+
+def test_imputation_medians_on_cached_input_match_pandas(spark, sf001):
+    """Exact medians stay right when the input is cached and adaptively re-partitioned."""
+    from vitalframe.operators import evaluate, features, sampling
+    rows = sampling.group_split(features.feature_table(read_panel(spark, sf001)), 0.25, 42)
+    train = rows.filter("side = 'train'").cache()
+    got = {r.feature: r for r in evaluate.impute_and_scale(train, features.FEATURES).collect()}
+    pdf = train.select(*[F.col(c).cast("double") for c in features.FEATURES]).toPandas()
+    assert len(got) == len(features.FEATURES)
+    for f in features.FEATURES:
+        med = pdf[f].median()
+        assert abs(got[f].median - med) < 1e-9, f
+        filled = pdf[f].fillna(med)
+        assert abs(got[f].mean - filled.mean()) < 1e-9 and abs(got[f].sd - filled.std(ddof=0)) < 1e-6, f
+    train.unpersist()
