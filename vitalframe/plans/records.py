@@ -61,14 +61,18 @@ def tag_record_memos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def records_in_range(spark: SparkSession, base_dir: str, start: str = "2024-01-01", end: str = "2024-06-30",
                      user_id: int | None = None) -> DataFrame:
-    """Accepted records dated within [start, end], with the member's count in the range."""
-    from pyspark.sql import Window
+    """Accepted records dated within [start, end], with the member's count in the range.
+
+    The per-member count is a map-side-combined aggregate joined back, so a member holding a
+    large share of the records never lands in a single window task.
+    """
     r = accepted_records(spark, base_dir)
     r = r.filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     if user_id is not None:
         r = r.filter(F.col("user_id") == F.lit(user_id))
-    return r.select("id", "user_id", "date", "weight", "systolic", "diastolic", "blood_sugar",
-                    F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("n_in_range"))
+    counts = r.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_in_range"))
+    return r.join(counts, "user_id").select("id", "user_id", "date", "weight", "systolic", "diastolic",
+                                            "blood_sugar", "n_in_range")
 
 
 def latest_record(spark: SparkSession, base_dir: str) -> DataFrame:
