@@ -27,3 +27,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_lag_and_rolling_share_one_exchange(spark, sf001):
     plan = _plan(panel.rolling_features(spark, sf001))
     assert plan.count("Exchange hashpartitioning(person_id") == 1
+
+
+def test_latest_rows_are_limited_before_the_shuffle(spark, sf001):
+    plan = _plan(checkups.latest_checkup(spark, sf001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_active_filter_reaches_the_users_scan(spark, sf001):
+    plan = _plan(checkups.risk_distribution(spark, sf001))
+    assert "EqualTo(status,active)" in plan
