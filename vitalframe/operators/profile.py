@@ -360,7 +360,7 @@ def risk_inflow(panel: DataFrame) -> DataFrame:
 
 def with_gaps(panel: DataFrame) -> DataFrame:
     from vitalframe.operators.features import person_window
-    w = person_window()
+    w = person_window(panel.columns)
     return panel.withColumn("gap", F.col("quarter") - F.lag("quarter").over(w))
 
 
