@@ -32,3 +32,13 @@ def test_small_boosted_family_beats_base_rate(spark, sf001):
     pre, model, _ = models.fit_family(preset, rows.filter("side = 'train'"), features.FEATURES)
     m = evaluate.binary_metrics(models.holdout_scores(preset, pre, model, rows.filter("side = 'test'"), [])).first()
     assert m.auc > 0.5 and m.ap > m.pos_rate
+
+
+def test_checkup_histories_build_features(spark, sf001):
+    """Checkup histories (no severity column) go through the same feature windows as the panel."""
+    from vitalframe.plans.models import checkup_feature_rows
+    from vitalframe.sources.tables import read_table
+    users, checkups = read_table(spark, sf001, "users"), read_table(spark, sf001, "checkups")
+    rows = checkup_feature_rows(users, checkups)
+    assert rows.count() == checkups.join(users.select(F.col("id").alias("user_id")), "user_id", "left").count()
+    assert set(features.FEATURES) <= set(rows.columns)
