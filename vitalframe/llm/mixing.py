@@ -22,7 +22,7 @@ BUCKETS = 8192
 #: Most labelled documents to learn from, chosen by a hash of their id.
 LABELLED_ROWS = 5000
 #: A longer text's evidence counts as if it had this many words, which keeps posteriors soft.
-EVIDENCE_WORDS = 40
+EVIDENCE_WORDS = 8
 STEPS = 12
 
 
