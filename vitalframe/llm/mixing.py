@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalframe.llm.quality_rules import words_of
+from vitalframe.llm.quality_rules import WHITE, words_of
 from vitalframe.llm.text_batches import written
 
 #: Hashed words that the classifier tells apart.
@@ -24,12 +24,24 @@ LABELLED_ROWS = 5000
 #: A longer text's evidence counts as if it had this many words, which keeps posteriors soft.
 EVIDENCE_WORDS = 8
 STEPS = 12
+#: Share added to every domain's share of every bucket.
+UNSEEN = 1e-5
 
 
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def _spaced_words(text: Column) -> Column:
+    """Words of a text, with an empty one where several blanks follow each other.
+
+    Splitting at one fixed character is much quicker than at a pattern.
+    """
+    for white in WHITE[1:]:
+        text = F.replace(text, F.lit(white), F.lit(" "))
+    return F.split(F.btrim(text), " ")
+
+
 def word_scores(labelled: DataFrame, domains: list[str]) -> DataFrame:
     """``bucket`` and one log-likelihood per domain (``s0``, ``s1``, ...), from at most ``LABELLED_ROWS`` texts.
 
@@ -41,30 +53,36 @@ def word_scores(labelled: DataFrame, domains: list[str]) -> DataFrame:
              .select("domain", F.explode(words_of(F.col("text"))).alias("w")).select("domain", _bucket(F.col("w")).alias("bucket")))
     counts = words.groupBy("bucket").agg(*[F.count_if(F.col("domain") == d).alias(f"c{i}") for i, d in enumerate(domains)])
     totals = counts.agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(len(domains))]).first()
-    return counts.select("bucket", *[
-        F.log((F.col(f"c{i}") + 0.5) / ((totals[f"t{i}"] or 0) + 0.5 * BUCKETS)).alias(f"s{i}") for i in range(len(domains))])
+    every = labelled.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    # Shares, not counts, are smoothed: a domain with few labelled texts is neither favoured nor set back.
+    seen = [F.coalesce(f"c{i}", F.lit(0)) / totals[f"t{i}"] if totals[f"t{i}"] else F.lit(1 / BUCKETS)
+            for i in range(len(domains))]
+    return every.join(counts, "bucket", "left").select(
+        "bucket", *[F.log(x + UNSEEN).alias(f"s{i}") for i, x in enumerate(seen)])
 
 
 def posteriors(documents: DataFrame, scores: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id, text_key, n_tokens, p``: expected membership in each domain, for each id and text.
 
-    Tokens are words.  A text without known words belongs to all domains alike.
+    Tokens are words.  A text without words belongs to all domains alike.
     """
     names = [f"s{i}" for i in range(len(domains))]
-    words = documents.select("doc_id", F.xxhash64("text").alias("text_key"),
-                             F.posexplode_outer(words_of(F.col("text"))).alias("at", "w"))
-    keyed = words.select("doc_id", "text_key", "at", "w", _bucket(F.col("w")).alias("bucket"))
-    # At most BUCKETS rows, so every task can hold them.
+    # The key is made before words become rows, else every word would hash its whole text anew.
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _spaced_words(F.col("text")).alias("_all"))
+    words = texts.select("doc_id", "text_key", F.posexplode_outer("_all").alias("at", "w"))
+    keyed = words.filter("w != '' or coalesce(at, 0) = 0").select(
+        "doc_id", "text_key", "at", F.when(F.col("w") != "", _bucket(F.col("w"))).alias("bucket"))
+    # One row for each bucket, so every task can hold them.
     found = keyed.join(F.broadcast(scores), "bucket", "left")
     # Rows that repeat id and text fall together; their first words tell how many there were.
-    rows = F.count_if(F.coalesce("at", F.lit(0)) == 0)
     d = found.groupBy("doc_id", "text_key").agg(
-        rows.alias("_rows"), (F.count("w") / rows).cast("bigint").alias("n_tokens"), F.count("s0").alias("_known"),
+        F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("_rows"), F.count("bucket").alias("_words"),
         *[F.sum(n).alias(n) for n in names])
-    weight = F.least(F.col("_known") / F.col("_rows"), F.lit(float(EVIDENCE_WORDS))) / F.greatest("_known", F.lit(1))
+    weight = F.least(F.col("_words") / F.col("_rows"), F.lit(float(EVIDENCE_WORDS))) / F.greatest("_words", F.lit(1))
     logs = [F.coalesce(F.col(n) * weight, F.lit(0.0)) for n in names]
     top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    odds = d.select("doc_id", "text_key", "_rows", "n_tokens", *[F.exp(x - top).alias(n) for x, n in zip(logs, names)])
+    tokens = (F.col("_words") / F.col("_rows")).cast("bigint").alias("n_tokens")
+    odds = d.select("doc_id", "text_key", "_rows", tokens, *[F.exp(x - top).alias(n) for x, n in zip(logs, names)])
     total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
     return odds.select("doc_id", "text_key", F.col("_rows").alias("copies"), "n_tokens",
                        F.array(*[F.col(n) / total for n in names]).alias("p"))
