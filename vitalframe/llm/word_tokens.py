@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import unicodedata
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -19,72 +19,61 @@ PIECES = regex.compile(r"'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]|\p{L}+|\p{N}+
 DOTTED_I = "İ"
 
 
-class WordTokens:
-    """Encodes texts exactly as the tokenizer does, but asks it only for pieces it has not seen lately.
+def byte_signs() -> dict[int, str]:
+    """Signs by which byte-level vocabularies write bytes: printable ones stand for themselves, others follow from 256."""
+    kept = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in kept]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
 
-    Holds for tokenizers that compose characters, lower their case, drop white space, split at :data:`PIECES` (digits one
-    by one) and mark the last token of a word by ``</w>``.
-    Strings of special tokens in a text are ordinary text.
+
+BYTE_SIGNS = byte_signs()
+
+
+class WordTokens(dict):
+    """Encodes texts exactly as the tokenizer does, but asks it only for words it has not seen lately.
+
+    Holds for byte-level tokenizers that compose characters, lower their case, drop white space and split at
+    :data:`PIECES`.  Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
         self.older: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece, asked for in one text; a word's last token tells where the next one begins."""
-        ids = self._ids(" ".join(pieces))
-        ends = np.flatnonzero(self.last[ids]) + 1
-        words = np.cumsum([len(p) if p.isnumeric() else 1 for p in pieces])
-        cuts = [0, *ends[words - 1].tolist()]
-        data = ids.tobytes()
-        return [data[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that this generation does not know, each of which may hold several pieces."""
-        learned = {}
-        cut = {}
-        for word in words:
-            if (ids := self.older.get(word)) is not None:
-                learned[word] = ids
-            elif DOTTED_I in (text := word.decode()):
-                learned[word] = self._ids(text).tobytes()
-            else:
-                cut[word] = PIECES.findall(text.lower() if text.isascii() else text)
-        new = {p for own in cut.values() for p in own if p not in self.pieces}
-        # The tokenizer's model takes a plain word as it is; other pieces go the whole way.
-        plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()]
-        tokenize = self.tokenizer.model.tokenize
-        for piece in plain:
-            self.pieces[piece] = np.array([t.id for t in tokenize(piece)], "<u4").tobytes()
-        if others := list(new.difference(plain)):
-            self.pieces.update(zip(others, self._ids_of(others)))
-        for word, own in cut.items():
-            learned[word] = b"".join([self.pieces[p] for p in own])
-        if len(self.words) > CACHED_WORDS:
-            self.older, self.words = self.words, {}
-        if len(self.pieces) > CACHED_WORDS:
-            self.pieces = {}
-        self.words.update(learned)
-        return learned
+    def _ids(self, piece: str) -> bytes:
+        # The model takes a word in lower case as it is; other pieces go the whole way through the tokenizer.
+        if piece.isalpha() and piece.islower() and piece.isprintable():
+            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            found = [text] if DOTTED_I in text else PIECES.findall(text.lower() if text.isascii() else text)
+            for piece in found:
+                if piece not in self.pieces:
+                    self.pieces[piece] = self._ids(piece)
+            ids = b"".join([self.pieces[p] for p in found])
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (null as empty) as little-endian unsigned 32-bit integers."""
-        split = [unicodedata.normalize("NFC", t or "").encode("utf-8", "replace").split() for t in texts]
-        known = [list(map(self.words.get, words)) for words in split]
-        new = list({w for words, ids in zip(split, known) if None in ids for w, i in zip(words, ids) if i is None})
-        learned = self._learn(new) if new else {}
-        return [b"".join([learned[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
-                for words, ids in zip(split, known)]
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        get = self.__getitem__
+        return [b"".join(map(get, unicodedata.normalize("NFC", t or "").encode("utf-8", "replace").split()))
+                for t in texts]
 
 
 @lru_cache(2)
