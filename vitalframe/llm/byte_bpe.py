@@ -284,7 +284,7 @@ class Encoder:
 
 
 def encode(df: DataFrame, vocabulary: str, column: str = "text", keep_text: bool = False) -> DataFrame:
-    """Add ``n_tokens``, ``ids`` and ``token_ends`` (both little-endian unsigned arrays, of 32 and 64 bits).
+    """Add ``n_tokens``, ``ids`` and ``token_ends`` (little-endian unsigned 32-bit integers).
 
     ``vocabulary`` is the path of a ``.tiktoken`` rank file, read by the driver.  Null and empty texts have no tokens.
     Other columns stay, except those named like a new one.  Long texts are encoded whole, in bounded stretches.
@@ -298,7 +298,7 @@ def encode(df: DataFrame, vocabulary: str, column: str = "text", keep_text: bool
 
         def work(texts: list[str | None]) -> list[pa.Array]:
             ids = own.encode([t or "" for t in texts])
-            ends = [own.token_ends(np.frombuffer(x, "<u4")).astype("<u8").tobytes() for x in ids]
+            ends = [own.token_ends(np.frombuffer(x, "<u4")).astype("<u4").tobytes() for x in ids]
             return [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                     pa.array(ends, pa.binary())]
 
@@ -321,8 +321,8 @@ def decode(df: DataFrame, vocabulary: str) -> DataFrame:
         def work(pairs: list[bytes]) -> list[pa.Array]:
             out = []
             for pair in pairs:
-                n = len(pair) // 12
-                out.append(own.decode(np.frombuffer(pair, "<u4", n), np.frombuffer(pair, "<u8", n, 4 * n).astype(np.int64)))
+                n = len(pair) // 8
+                out.append(own.decode(np.frombuffer(pair, "<u4", n), np.frombuffer(pair, "<u4", n, 4 * n).astype(np.int64)))
             return [pa.array(out, pa.binary())]
 
         return work
