@@ -51,7 +51,7 @@ def _quartiles_wide(long_df: DataFrame, probs, approx: bool) -> DataFrame:
 
 def column_profile(panel: DataFrame, approx: bool = False) -> DataFrame:
     totals = panel.agg(F.count(F.lit(1)).alias("rows"),
-                       (F.approx_count_distinct("person_id", 0.01) if approx else F.count_distinct("person_id"))
+                       (F.approx_count_distinct("person_id", 0.005) if approx else F.count_distinct("person_id"))
                        .alias("persons"), F.count_distinct("quarter").alias("quarters"))
     lv = long_values(panel, PROFILE_COLUMNS)
     stats = lv.groupBy("column_name").agg(

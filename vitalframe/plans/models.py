@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,16 +105,26 @@ def risk_drivers(spark: SparkSession, base_dir: str, model_dir: str | None = Non
     return models.contributions(pre, model, rows, "user_id", 3)
 
 
+def side_by_side(spark: SparkSession, jobs: list) -> list:
+    """Results of independent jobs, run at the same time: boosting waits for one small Spark job after another."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 def compare_families(spark, rows: DataFrame, presets: dict, feature_list: list[str], split_col: str,
                      rank_by: str) -> tuple[DataFrame, dict]:
     train, test = rows.filter(F.col(split_col) == "train"), rows.filter(F.col(split_col) == "test")
-    results, fitted = [], {}
-    for name, preset in presets.items():
+    rows.count()  # fill the cache before the fits share it
+
+    def fitted_family(preset: dict):
         pre, model, secs = models.fit_family(preset, train, feature_list)
-        scored = models.holdout_scores(preset, pre, model, test, [])
-        m = evaluate.binary_metrics(scored).first()
-        results.append((name, m["ap"], m["auc"], m["lift"], m["accuracy"], float(secs)))
-        fitted[name] = (preset, pre, model, m)
+        m = evaluate.binary_metrics(models.holdout_scores(preset, pre, model, test, [])).first()
+        return preset, pre, model, m, secs
+
+    found = side_by_side(spark, [partial(fitted_family, p) for p in presets.values()])
+    fitted = {name: f[:4] for name, f in zip(presets, found)}
+    results = [(name, m["ap"], m["auc"], m["lift"], m["accuracy"], float(secs))
+               for name, (_, _, _, m, secs) in zip(presets, found)]
     df = spark.createDataFrame(results, "model string, ap double, auc double, lift double, accuracy double, "
                                         "fit_seconds double")
     w = Window.orderBy(F.col(rank_by).desc_nulls_last(), "model")
@@ -128,7 +141,9 @@ def compare_models(spark: SparkSession, base_dir: str, seed: int = 42, presets:
 def screening_models(spark: SparkSession, base_dir: str, n: int = 100000, seed: int = 42,
                      presets: dict | None = None, full: bool = False) -> DataFrame:
     """Suspected-diabetes models from screening measures without glucose, ranked by AUC."""
-    data = sampling.stratified_sample(screening_rows(spark, base_dir), n, seed)
+    data = screening_rows(spark, base_dir)
+    if not full:
+        data = sampling.stratified_sample(data, n, seed)
     feats = [c for c in data.columns if c not in ("screen_id", "target")]
     rows = sampling.stratified_split(data, "target", "screen_id", 0.25, seed).cache()
     if full:
@@ -165,20 +180,20 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
     sp = screening_preset or models.SCREENING_PRESETS["boosted_a"]
     panel = read_panel(spark, base_dir)
     n_persons = panel.select("person_id").distinct().count()
-    out = []
+    jobs = []
 
-    def run(preset, train, test, feats):
+    def run(mode, size, counted, preset, train, test, feats):
+        rows = counted.count()
         pre, model, _ = models.fit_family(preset, train, feats)
         m = evaluate.binary_metrics(models.holdout_scores(preset, pre, model, test, [])).first()
-        return m["ap"], m["auc"]
+        return mode, size, rows, m["ap"], m["auc"]
 
     sizes = sorted({min(s, n_persons) for s in person_sizes})
     if "persons" in modes:
         for s in sizes:
-            rows = sampling.group_split(features.feature_table(sampling.sample_persons(panel, s, seed)), 0.25, seed)
-            ap, auc = run(tp, rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "test"),
-                          features.FEATURES)
-            out.append(("persons", s, rows.count(), ap, auc))
+            rows = sampling.group_split(features.feature_table(sampling.sample_persons(panel, s, seed)), 0.25, seed).cache()
+            jobs.append(partial(run, "persons", s, rows, tp, rows.filter(F.col("side") == "train"),
+                                rows.filter(F.col("side") == "test"), features.FEATURES))
     if "fixed_test" in modes:
         all_rows = sampling.group_split(features.feature_table(panel), 0.25, seed).cache()
         test = all_rows.filter(F.col("side") == "test")
@@ -188,17 +203,16 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
         for s in sorted({min(x, n_train) for x in person_sizes}):
             ids = sampling.sample_person_ids(train_persons, s, seed)
             train = train_all.join(ids, "person_id", "left_semi")
-            ap, auc = run(tp, train, test, features.FEATURES)
-            out.append(("fixed_test", s, train.count(), ap, auc))
+            jobs.append(partial(run, "fixed_test", s, train, tp, train, test, features.FEATURES))
     if "screening" in modes:
         data = screening_rows(spark, base_dir)
         n_rows = data.count()
         feats = [c for c in data.columns if c not in ("screen_id", "target")]
         for s in sorted({min(x if x is not None else n_rows, n_rows) for x in row_sizes}):
-            rows = sampling.stratified_split(sampling.stratified_sample(data, s, seed), "target", "screen_id", 0.25, seed)
-            ap, auc = run(sp, rows.filter(F.col("side") == "train"), rows.filter(F.col("side") == "test"), feats)
-            out.append(("screening", s, rows.count(), ap, auc))
-    df = spark.createDataFrame(out, "mode string, size bigint, rows bigint, ap double, auc double")
+            rows = sampling.stratified_split(sampling.stratified_sample(data, s, seed), "target", "screen_id", 0.25, seed).cache()
+            jobs.append(partial(run, "screening", s, rows, sp, rows.filter(F.col("side") == "train"),
+                                rows.filter(F.col("side") == "test"), feats))
+    df = spark.createDataFrame(side_by_side(spark, jobs), "mode string, size bigint, rows bigint, ap double, auc double")
     w = Window.partitionBy("mode").orderBy(F.col("size").desc())
     ranked = df.withColumn("_r", F.row_number().over(w))
     gains = ranked.groupBy("mode").agg(

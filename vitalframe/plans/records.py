@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.functions.tags import DAILY_TAGS, tag_memo
 from vitalframe.operators import members, records, reports
+from vitalframe.session import new_work_dir
 from vitalframe.sources.tables import read_table
 
 
@@ -30,8 +31,9 @@ def enrich_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_daily_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The accepted, enriched records table (see ``write_ingested`` for the writing job)."""
-    return accepted_records(spark, base_dir)
+    """Write the accepted, enriched records table and the quarantined rejects; return the written table."""
+    paths = write_ingested(spark, f"{base_dir.rstrip('/')}/records.parquet", new_work_dir(spark, "ingest"))
+    return spark.read.parquet(paths["records"])
 
 
 def write_ingested(spark: SparkSession, raw_path: str, out_dir: str) -> dict:
@@ -87,11 +89,8 @@ def record_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Week-over-week mean weight per member; ``as_of`` defaults to the latest accepted record date."""
-    acc = accepted_records(spark, base_dir)
-    if as_of is None:
-        as_of = acc.agg(F.max("date")).first()[0]
-    return reports.weekly_report(read_table(spark, base_dir, "users"), acc, as_of)
+    """Week-over-week mean weight per member; ``as_of`` defaults to today."""
+    return reports.weekly_report(read_table(spark, base_dir, "users"), accepted_records(spark, base_dir), as_of)
 
 
 def monthly_averages(spark: SparkSession, base_dir: str, user_ids: list[int] | None = None) -> DataFrame:
@@ -194,7 +193,7 @@ SELECT 'activity_logs', count(*)::BIGINT, NULL::BIGINT FROM activity_logs
 TAG_RECORD_MEMOS_SQL_TEMPLATE = "SELECT id, user_id, {expr} AS tag FROM records"
 
 WEEKLY_REPORT_SQL = """
-WITH acc AS (""" + ACCEPTED_RECORDS_SQL + """), d AS (SELECT max(date) AS as_of FROM acc),
+WITH acc AS (""" + ACCEPTED_RECORDS_SQL + """), d AS (SELECT current_date AS as_of),
 agg AS (
   SELECT user_id,
     avg(CASE WHEN date BETWEEN as_of - 6 AND as_of THEN weight END) AS t,
