@@ -310,7 +310,7 @@ def encode(df: DataFrame, vocabulary: str, column: str = "text", keep_text: bool
 
 
 def decode(df: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``ids`` and ``token_ends`` of :func:`encode` stand for."""
+    """Replace the ``ids`` and ``token_ends`` of :func:`encode` by ``decoded``, the bytes that they stand for."""
     with open(vocabulary, "rb") as file:
         content = file.read()
     shared = df.sparkSession.sparkContext.broadcast(content)
@@ -327,13 +327,12 @@ def decode(df: DataFrame, vocabulary: str) -> DataFrame:
 
         return work
 
-    both = df.withColumn("_both", F.concat("ids", "token_ends"))
+    both = df.withColumn("_both", F.concat("ids", "token_ends")).drop("ids", "token_ends")
     return with_text_columns(both, "_both", [StructField("decoded", BinaryType())], start)
 
 
 def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Per document its number of tokens and the SHA-256 of its ids and of the bytes decoded from them."""
-    encoded = encode(documents.select("doc_id", "text"), vocabulary)
-    decoded = decode(encoded, vocabulary)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode(documents.select("doc_id", "text"), vocabulary).withColumn("ids_sha256", F.sha2("ids", 256))
+    return decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256",
+                                              F.sha2("decoded", 256).alias("decoded_sha256"))

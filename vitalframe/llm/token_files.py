@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalframe.llm.text_batches import slices
+from vitalframe.llm.text_batches import limit_batches, slices
 from vitalframe.llm.word_tokens import word_tokens
 
 #: Bytes of a bitmap between two entries of its directory.
@@ -123,6 +123,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         if held:
             yield row()
 
+    limit_batches(documents.sparkSession)
     ordered.mapInArrow(run, "task long, first long, n_tokens long, doc_ids array<long>, doc_ends array<long>, "
                             "codes binary").write.parquet(path)
 
@@ -150,5 +151,6 @@ def document_index(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([zlib.crc32(ids[b:e]) for b, e in zip(begins, row["doc_ends"])], pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
+    limit_batches(spark)
     return read_token_files(spark, path).select("start", "doc_ids", "doc_ends", "codes").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long")
