@@ -39,29 +39,35 @@ def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partiti
             .drop("_pid", "_local", "_off"))
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | None = None,
-                    id_cols: list[str] | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | None = None
+                    ) -> DataFrame:
     """Linearly interpolated quantiles (position p x (N - 1)) of ``value_col`` per group.
 
-    Returns one row per group and probability: ``group_cols..., prob, quantile``.
-    Works by a distributed sort, so no group is ever held in one task.
+    Returns one row per group and probability: ``group_cols..., prob, quantile``.  Equal values are counted before
+    anything is ordered, so only distinct values are sorted and a value that most rows share costs one row.  Without
+    groups, a frame without values gives null quantiles.
     """
     group_cols = group_cols or []
     vals = df.filter(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    vals = vals.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    # Ties in (group, value) may take either order: equal values give equal quantiles.
-    ranked = global_rank(vals, [*group_cols, "_v"], "_r")
-    bounds = ranked.groupBy(*group_cols).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    want = bounds.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    want = want.withColumn("_pos", F.col("prob") * (F.col("_n") - 1)).withColumns({
-        "_lo": F.col("_start") + F.floor("_pos"), "_hi": F.col("_start") + F.ceil("_pos")})
-    pts = ranked.select("_r", "_v")
-    lo = pts.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = pts.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = want.join(lo, "_lo").join(hi, "_hi")
-    frac = F.col("_pos") - F.floor("_pos")
-    return out.select(*group_cols, "prob",
-                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("quantile"))
+    counted = vals.select(*group_cols, F.col(value_col).cast("double").alias("_v")).groupBy(*group_cols, "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+    # A struct of the group columns is equal to another one with nulls in the same places.
+    key = F.struct(*group_cols) if group_cols else F.lit(1)
+    summed = cumulative_sums(counted, [*group_cols, "_v"], ["_c"]).withColumn("_g", key)
+    bounds = summed.groupBy("_g").agg(F.min(F.col("cum__c") - F.col("_c")).alias("_before"), F.sum("_c").alias("_n"))
+    placed = summed.join(bounds, "_g").withColumn("_upto", F.col("cum__c") - F.col("_before"))
+
+    def at(position):
+        return F.min(F.when(F.col("_upto") > position, F.col("_v")))
+
+    points = []
+    for p in probs:
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        points.append(F.struct(F.lit(float(p)).alias("prob"), at(F.floor(position)).alias("lo"),
+                               at(F.ceil(position)).alias("hi"), F.max(position - F.floor(position)).alias("part")))
+    found = placed.groupBy(*group_cols).agg(F.array(*points).alias("_q")).select(*group_cols, F.explode("_q").alias("_q"))
+    return found.select(*group_cols, "_q.prob", (F.col("_q.lo") + (F.col("_q.hi") - F.col("_q.lo")) * F.col("_q.part"))
+                        .alias("quantile"))
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col: str = "rank") -> DataFrame:

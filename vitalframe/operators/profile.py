@@ -8,6 +8,10 @@ instead of collecting a column into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,30 +177,43 @@ def iqr_outliers(panel: DataFrame) -> DataFrame:
                       (F.col("n_out") * 100.0 / F.col("_rows")).alias("pct_out"), "min", "max")
 
 
-def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Pairwise-complete n and Pearson r for each (a, b).
+def _pair_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairwise-complete n and Pearson r of every pair of ``columns`` (a not after b).
 
-    Each row is expanded into one (a, b, x, y) entry per pair and the pairs are
-    grouped; partial aggregation collapses them map-side, so the shuffle carries
-    one small buffer per pair and partition whatever the row count.
+    Each task reads its rows once and gives one row of sums a pair, whatever the number of rows.  Values are taken
+    relative to some value of their column, which keeps the sums accurate and those of a constant column zero.
     """
-    entries = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_e")).select("_e.*")
-    both = entries.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"),
-                                   F.var_samp("x").alias("_vx"), F.var_samp("y").alias("_vy"))
-    grid = df.sparkSession.createDataFrame(pairs, "a string, b string")
-    out = grid.join(g, ["a", "b"], "left")
-    r = F.when((F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-               F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("_r")))
-    return out.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
+    start = df.agg(*[F.any_value(F.col(c).cast("double"), F.lit(True)).alias(c) for c in columns]).first()
+    shift = np.array([start[c] or 0.0 for c in columns])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, len(columns), len(columns)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - shift
+            there = ~np.isnan(x)
+            x, one = np.where(there, x, 0.0), there.astype(float)
+            total += np.stack([one.T @ one, x.T @ one, (x * x).T @ one, x.T @ x])
+        n, s, q, xy = total
+        yield pa.RecordBatch.from_pylist([
+            {"a": columns[i], "b": columns[j], "n": n[i, j], "x": s[i, j], "y": s[j, i], "xx": q[i, j], "yy": q[j, i],
+             "xy": xy[i, j]} for i, j in pairs])
+
+    schema = "a string, b string, n double, x double, y double, xx double, yy double, xy double"
+    g = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).mapInArrow(sums, schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+    vx = F.col("xx") - F.try_divide(F.col("x") * F.col("x"), F.col("n"))
+    vy = F.col("yy") - F.try_divide(F.col("y") * F.col("y"), F.col("n"))
+    # Less than this share of the sum of squares is rounding, not variance.
+    varies = (vx > F.col("xx") * 1e-13) & (vy > F.col("yy") * 1e-13)
+    cov = F.col("xy") - F.col("x") * F.col("y") / F.col("n")
+    r = F.when((F.col("n") >= 2) & varies, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy)))))
+    return g.select("a", "b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
 
 
 def correlation_matrix(panel: DataFrame) -> DataFrame:
-    cols = CORR_COLUMNS
-    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    st = _pair_stats(panel, upper)
+    st = _pair_stats(panel, CORR_COLUMNS)
     mirrored = st.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
     full = st.unionByName(mirrored)
     w = Window.partitionBy("b").orderBy(F.abs("r").desc_nulls_last(), F.col("a").asc())

@@ -12,12 +12,7 @@ from vitalframe.sources.tables import read_table
 
 def personal_band_labels(spark: SparkSession, base_dir: str, fields=("blood_sugar", "systolic")) -> DataFrame:
     """Up / usual / down labels of every accepted record, for glucose and for systolic pressure."""
-    acc = accepted_records(spark, base_dir)
-    out = None
-    for f in fields:
-        part = insights.personal_band_labels(acc, f)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return insights.personal_band_labels(accepted_records(spark, base_dir), *fields)
 
 
 def event_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
