@@ -24,12 +24,20 @@ def _max_id(df: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int | None = None) -> dict[str, DataFrame]:
+def named_records(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """``id, user_id`` of the records that changes name."""
+    ids = changes.select(F.col("record_id").alias("id")).distinct()
+    return snapshot.select("id", "user_id").join(ids, "id", "left_semi")
+
+
+def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int | None = None,
+                         named: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge a record change set into the accepted-records snapshot.
 
     An accepted insert gets id ``base_id + seq`` (``base_id`` defaults to the
     snapshot's highest id), which is distinct, above every existing id, and
-    independent of the order in which changes arrive.
+    independent of the order in which changes arrive.  ``named`` may hand in a written copy of
+    :func:`named_records`; all other records go to the new snapshot as they are.
     Returns ``snapshot`` (final accepted records), ``rejected`` (seq, op, record_id,
     user_id, reason) and ``audit`` (one log row per accepted change).
     """
@@ -42,7 +50,8 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int |
     base_id = _max_id(snapshot) if base_id is None else base_id
     ins = ins.withColumn("new_id", F.col("seq") + F.lit(base_id))
 
-    creations = snapshot.select("id", F.col("user_id").alias("_owner"), F.lit(None).cast("bigint").alias("_cseq")) \
+    named = named if named is not None else named_records(snapshot, ch)
+    creations = named.select("id", F.col("user_id").alias("_owner"), F.lit(None).cast("bigint").alias("_cseq")) \
         .unionByName(ins.select(F.col("new_id").alias("id"), F.col("user_id").alias("_owner"),
                                 F.col("seq").alias("_cseq")))
     targets = ch.filter(F.col("op").isin("update", "delete")).join(
@@ -65,7 +74,7 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int |
     touched_existing = last_upd.select(F.col("record_id").alias("id")).unionByName(deleted)
     untouched = snapshot.join(touched_existing, "id", "left_anti")
     raw_cols = ["id", "user_id", *RECORD_INPUTS]
-    updated_existing = (snapshot.select("id", "user_id").join(deleted, "id", "left_anti")
+    updated_existing = (named.join(deleted, "id", "left_anti")
                         .join(last_upd.withColumnRenamed("record_id", "id"), "id", "inner")
                         .select("id", "user_id", *[F.col(f"_u.{c}").alias(c) for c in RECORD_INPUTS]))
     inserted = (ins.select(F.col("new_id").alias("id"), "user_id", *RECORD_INPUTS)
@@ -169,15 +178,13 @@ def load_cohort_checkups(panel: DataFrame, n: int | None = None, seed: int = 42)
     from vitalframe.operators.features import baseline_deviation
     persons = cohort_persons(panel, n, seed)
     rows = panel.join(persons, "person_id", "inner")
-    dev = baseline_deviation(rows)
+    rows = baseline_deviation(rows, tuple(rows.columns))
     w_order = Window.partitionBy("person_id", "quarter").orderBy("fbs", "systolic", "bmi")
     rows = rows.withColumn("_k", F.row_number().over(w_order))
     groups = rows.groupBy("person_id", "quarter").agg(F.count(F.lit(1)).cast("bigint").alias("_c"))
     offs = cumulative_sums(groups, ["person_id", "quarter"], ["_c"])
     rows = rows.join(offs.select("person_id", "quarter", "cum__c", "_c"), ["person_id", "quarter"])
-    habit = dev.groupBy("person_id", "quarter").agg(F.first("habit", ignorenulls=True).alias("_habit"))
-    rows = rows.join(habit, ["person_id", "quarter"], "left")
-    memo = F.coalesce(F.create_map(*[x for k, v in HABIT_PHRASES.items() for x in (F.lit(k), F.lit(v))])[F.col("_habit")],
+    memo = F.coalesce(F.create_map(*[x for k, v in HABIT_PHRASES.items() for x in (F.lit(k), F.lit(v))])[F.col("habit")],
                       F.lit(""))
     ints = ["systolic", "diastolic", "fbs", "total_chol", "triglyceride", "hdl", "ldl", "ast", "alt", "ggt"]
     return rows.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.operators import maintain
+from vitalframe.operators import maintain, reports
 from vitalframe.plans.records import accepted_records
 from vitalframe.session import new_work_dir
 from vitalframe.sources.tables import read_panel, read_table
@@ -25,15 +25,14 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], label: str, o
 def apply_record_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the record change set into the accepted records; returns the new snapshot.
 
-    The accepted snapshot is materialised once in the work folder first, so the three
-    outputs (snapshot, rejects, audit) do not each re-run validation and enrichment.
+    Only the owners of records that changes name are looked up and written first; untouched records stream from the
+    table into the new snapshot.
     """
     out_dir = out_dir or new_work_dir(spark, "record-changes")
-    accepted_records(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/base")
-    base = spark.read.parquet(f"{out_dir}/base")
+    records = accepted_records(spark, base_dir)
     changes = read_table(spark, base_dir, "record_changes")
-    changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
-    out = maintain.apply_record_changes(base, spark.read.parquet(f"{out_dir}/changes"))
+    maintain.named_records(records, changes).write.mode("overwrite").parquet(f"{out_dir}/named")
+    out = maintain.apply_record_changes(records, changes, named=spark.read.parquet(f"{out_dir}/named"))
     path = _write_all(spark, out, "record-changes", out_dir)
     return spark.read.parquet(f"{path}/snapshot")
 
@@ -49,7 +48,10 @@ def load_cohort_members(spark: SparkSession, base_dir: str, n: int | None = None
     """Member accounts for the cohort persons (replacing the users table)."""
     users = maintain.load_cohort_members(read_panel(spark, base_dir), n)
     path = _write_all(spark, {"users": users}, "cohort-users", out_dir)
-    return spark.read.parquet(f"{path}/users")
+    written = spark.read.parquet(f"{path}/users")
+    summary = reports.load_audit(written, read_table(spark, base_dir, "checkups")).first().asDict()
+    print("Loaded: " + ", ".join(f"{k} {v}" for k, v in summary.items()))
+    return written
 
 
 def load_cohort_checkups(spark: SparkSession, base_dir: str, n: int | None = None,

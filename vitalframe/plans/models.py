@@ -27,9 +27,10 @@ def train_and_save(spark: SparkSession, base_dir: str, model_dir: str, n: int |
                    evaluate_holdout: bool = True) -> dict:
     """Full training run: leakage check, person holdout evaluation, refit on all rows, save."""
     rows = _modelling_rows(spark, base_dir, n, seed).cache()
-    metrics, baseline = {}, None
+    metrics = {}
+    split = sampling.group_split(rows, 0.25, seed).cache()
+    baseline = split.filter(F.col("side") == "test").agg(F.avg("target")).first()[0]
     if evaluate_holdout:
-        split = sampling.group_split(rows, 0.25, seed).cache()
         leak = sampling.leakage_check(split, features.FEATURES).first()
         if not leak["ok"]:
             raise ValueError(f"leaky split: {leak}")
@@ -41,8 +42,7 @@ def train_and_save(spark: SparkSession, base_dir: str, model_dir: str, n: int |
         m = evaluate.binary_metrics(scored).first().asDict()
         metrics["holdout"] = m
         metrics["subgroups"] = [r.asDict() for r in evaluate.subgroup_metrics(scored).collect()]
-        baseline = m["pos_rate"]
-        split.unpersist()
+    split.unpersist()
     pre, model = models.fit_logistic(rows)
     models.save_model(spark, model_dir, pre, model, baseline, metrics)
     rows.unpersist()
@@ -114,10 +114,10 @@ def side_by_side(spark: SparkSession, jobs: list) -> list:
 def compare_families(spark, rows: DataFrame, presets: dict, feature_list: list[str], split_col: str,
                      rank_by: str) -> tuple[DataFrame, dict]:
     train, test = rows.filter(F.col(split_col) == "train"), rows.filter(F.col(split_col) == "test")
-    rows.count()  # fill the cache before the fits share it
+    pre = models.Preprocess.fit(train, feature_list)
 
     def fitted_family(preset: dict):
-        pre, model, secs = models.fit_family(preset, train, feature_list)
+        _, model, secs = models.fit_family(preset, train, feature_list, pre)
         m = evaluate.binary_metrics(models.holdout_scores(preset, pre, model, test, [])).first()
         return preset, pre, model, m, secs
 
