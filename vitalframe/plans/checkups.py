@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.functions.tags import CHECKUP_TAGS
+from vitalframe.functions.tags import CHECKUP_TAGS, sql_tag_expr
 from vitalframe.operators import clinical, members, reports
 from vitalframe.sources.tables import read_table
 
@@ -304,13 +304,4 @@ SELECT * FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY
   action, detail, created_at FROM activity_logs WHERE user_id IS NOT NULL) WHERE rank <= 10
 """
 
-
-def _sql_tag_expr(column: str, dictionary) -> str:
-    parts = []
-    for tag, kws in dictionary:
-        cond = " OR ".join(f"contains({column}, '{k}')" for k in kws)
-        parts.append(f"WHEN {cond} THEN '{tag}'")
-    return "CASE " + " ".join(parts) + " END"
-
-
-TAG_CHECKUP_MEMOS_SQL = f"SELECT id, user_id, {_sql_tag_expr('memo', CHECKUP_TAGS)} AS tag FROM checkups"
+TAG_CHECKUP_MEMOS_SQL = f"SELECT id, user_id, {sql_tag_expr('memo', CHECKUP_TAGS)} AS tag FROM checkups"

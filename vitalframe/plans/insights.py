@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.functions.tags import DAILY_TAGS
+from vitalframe.functions.tags import DAILY_TAGS, sql_tag_expr
 from vitalframe.operators import insights
 from vitalframe.plans.records import ACCEPTED_RECORDS_SQL, accepted_records
 from vitalframe.sources.tables import read_table
@@ -60,16 +60,7 @@ SELECT user_id, tag, n::BIGINT AS n, sb::INTEGER AS sys_baseline, gb::INTEGER AS
 FROM d
 """
 
-
-def _sql_tag_expr(column: str, dictionary) -> str:
-    parts = []
-    for tag, kws in dictionary:
-        cond = " OR ".join(f"contains({column}, '{k}')" for k in kws)
-        parts.append(f"WHEN {cond} THEN '{tag}'")
-    return "CASE " + " ".join(parts) + " END"
-
-
-EVENT_DELTAS_SQL = EVENT_DELTAS_SQL.replace("{tag}", _sql_tag_expr("a.memo", DAILY_TAGS))
+EVENT_DELTAS_SQL = EVENT_DELTAS_SQL.replace("{tag}", sql_tag_expr("a.memo", DAILY_TAGS))
 
 WELCH_EFFECTS_SQL = """
 WITH c AS (SELECT c.*, {ctag} AS tag FROM checkups c
@@ -118,7 +109,7 @@ FROM v
 def _welch_sql() -> str:
     from vitalframe.functions.tags import CHECKUP_TAGS
     pairs = ", ".join(f"({i}, '{t}', '{m}')" for i, (t, m) in enumerate(insights.PAIRS))
-    return (WELCH_EFFECTS_SQL.replace("{ctag}", _sql_tag_expr("coalesce(c.memo, '')", CHECKUP_TAGS))
+    return (WELCH_EFFECTS_SQL.replace("{ctag}", sql_tag_expr("coalesce(c.memo, '')", CHECKUP_TAGS))
             .replace("{pairs}", pairs))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.functions.tags import DAILY_TAGS, tag_memo
+from vitalframe.functions.tags import DAILY_TAGS, sql_tag_expr, tag_memo
 from vitalframe.operators import members, records, reports
 from vitalframe.session import new_work_dir
 from vitalframe.sources.tables import read_table
@@ -204,16 +204,7 @@ SELECT u.id AS user_id, d.as_of, printf('%.1f', t)::DOUBLE AS this_week, printf(
 FROM users u CROSS JOIN d LEFT JOIN agg ON agg.user_id = u.id
 """
 
-
-def _sql_tag_expr(column: str, dictionary) -> str:
-    parts = []
-    for tag, kws in dictionary:
-        cond = " OR ".join(f"contains({column}, '{k}')" for k in kws)
-        parts.append(f"WHEN {cond} THEN '{tag}'")
-    return "CASE " + " ".join(parts) + " END"
-
-
-TAG_RECORD_MEMOS_SQL = TAG_RECORD_MEMOS_SQL_TEMPLATE.format(expr=_sql_tag_expr("memo", DAILY_TAGS))
+TAG_RECORD_MEMOS_SQL = TAG_RECORD_MEMOS_SQL_TEMPLATE.format(expr=sql_tag_expr("memo", DAILY_TAGS))
 
 RECORDS_IN_RANGE_SQL = """
 SELECT id, user_id, date, weight, systolic, diastolic, blood_sugar,
