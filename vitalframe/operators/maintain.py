@@ -99,12 +99,12 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int |
     rejected = bad_ops.unionByName(bad_ins).unionByName(bad_tgt)
 
     audit = ins.select("seq", "user_id", F.lit("create_record").alias("action"),
-                       F.concat(F.lit("record "), F.col("new_id").cast("string")).alias("detail"),
+                       F.concat(F.lit("record#"), F.col("new_id").cast("string")).alias("detail"),
                        F.col("changed_at").alias("created_at")).unionByName(
         targets.filter(F.col("_accepted")).select(
             "seq", "user_id",
             F.when(F.col("op") == "update", "update_record").otherwise("delete_record").alias("action"),
-            F.concat(F.lit("record "), F.col("record_id").cast("string")).alias("detail"),
+            F.concat(F.lit("record#"), F.col("record_id").cast("string")).alias("detail"),
             F.col("changed_at").alias("created_at")))
     return {"snapshot": final, "rejected": rejected, "audit": audit}
 
@@ -137,12 +137,25 @@ def register_members(users: DataFrame, requests: DataFrame, min_len: int = 2, ma
         "status", F.when(F.col("_react"), F.lit("active")).otherwise(F.col("status"))).drop("_react")
     snapshot = kept.select(*users.columns).unionByName(new_rows.select(*users.columns))
     audit = add.select("seq", F.col("id").alias("user_id"), "username", F.lit("signup").alias("action"),
+                       F.concat(F.lit("role="), role).alias("detail"),
                        F.col("requested_at").alias("created_at")).unionByName(
         react.select("seq", F.col("_uid").alias("user_id"), "username", F.lit("reactivate").alias("action"),
+                     F.lit("status=active").alias("detail"),
                      F.col("requested_at").alias("created_at")))
     return {"snapshot": snapshot, "rejected": rejected, "audit": audit}
 
 
+def audit_rows(users: DataFrame, logs: DataFrame, record_audit: DataFrame, member_audits: list[DataFrame]) -> DataFrame:
+    """Audit rows of accepted changes in the log's layout, with ids above those of ``logs`` that rise with ``seq``."""
+    names = users.select(F.col("id").alias("user_id"), "username").dropDuplicates(["user_id"])
+    rows = record_audit.join(names, "user_id", "left").withColumn("source", F.lit("record_changes"))
+    for audit in member_audits:
+        rows = rows.unionByName(audit.withColumn("source", F.lit("member_requests")))
+    ranked = global_rank(rows, ["source", "seq"], "_r")
+    return ranked.select((F.col("_r") + F.lit(_max_id(logs))).alias("id"), "source", "seq", "user_id", "username",
+                         "action", "detail", "created_at")
+
+
 # Phrases for generated checkup memos, one per habit implied by a visit's deviation.
 HABIT_PHRASES = {"diet": "야식으로 라면을 먹음", "alcohol": "회식에서 술자리가 길어짐", "stress": "업무 스트레스가 많았음"}
 

@@ -154,6 +154,6 @@ def apply_member_changes(users: DataFrame, requests: DataFrame) -> dict[str, Dat
     audit = acc.join(actor_names, "actor_id", "left").select(
         "seq", F.col("actor_id").alias("user_id"), F.col("actor_username").alias("username"),
         action.alias("action"),
-        F.format_string("target %d -> %s", F.col("target_id"), F.coalesce(F.col("value"), F.lit("withdrawn")))
+        F.format_string("user#%d -> %s", F.col("target_id"), F.coalesce(F.col("value"), F.lit("withdrawn")))
         .alias("detail"), F.col("requested_at").alias("created_at"))
     return {"snapshot": snapshot, "rejected": rejected, "audit": audit}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalframe.operators import maintain, reports
+from vitalframe.operators import maintain, member_changes, reports
 from vitalframe.plans.records import accepted_records
 from vitalframe.session import new_work_dir
 from vitalframe.sources.tables import read_panel, read_table
@@ -64,7 +64,25 @@ def load_cohort_checkups(spark: SparkSession, base_dir: str, n: int | None = Non
 
 def apply_member_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply admin status, role and withdrawal requests; returns the new users snapshot."""
-    from vitalframe.operators.member_changes import apply_member_changes as _apply
-    out = _apply(read_table(spark, base_dir, "users"), read_table(spark, base_dir, "member_requests"))
+    out = member_changes.apply_member_changes(read_table(spark, base_dir, "users"), read_table(spark, base_dir, "member_requests"))
     path = _write_all(spark, out, "member-changes", out_dir)
     return spark.read.parquet(f"{path}/snapshot")
+
+
+def append_audit_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One audit row for every accepted record change, signup and admin action; returns the new rows.
+
+    The rows are also appended, in the log's own columns, to a copy of the activity log under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "audit-log")
+    users, logs = read_table(spark, base_dir, "users"), read_table(spark, base_dir, "activity_logs")
+    requests = read_table(spark, base_dir, "member_requests")
+    changed = maintain.apply_record_changes(accepted_records(spark, base_dir),
+                                            read_table(spark, base_dir, "record_changes"))
+    rows = maintain.audit_rows(users, logs, changed["audit"], [
+        maintain.register_members(users, requests)["audit"],
+        member_changes.apply_member_changes(users, requests)["audit"]])
+    _write_all(spark, {"new_rows": rows, "activity_logs": logs}, "audit-log", out_dir)
+    written = spark.read.parquet(f"{out_dir}/new_rows")
+    written.select(*logs.columns).write.mode("append").parquet(f"{out_dir}/activity_logs")
+    return written

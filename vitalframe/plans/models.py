@@ -123,10 +123,10 @@ def compare_families(spark, rows: DataFrame, presets: dict, feature_list: list[s
 
     found = side_by_side(spark, [partial(fitted_family, p) for p in presets.values()])
     fitted = {name: f[:4] for name, f in zip(presets, found)}
-    results = [(name, m["ap"], m["auc"], m["lift"], m["accuracy"], float(secs))
+    results = [(name, m["ap"], m["auc"], m["lift"], m["accuracy"], m["f1"], float(secs))
                for name, (_, _, _, m, secs) in zip(presets, found)]
     df = spark.createDataFrame(results, "model string, ap double, auc double, lift double, accuracy double, "
-                                        "fit_seconds double")
+                                        "f1 double, fit_seconds double")
     w = Window.orderBy(F.col(rank_by).desc_nulls_last(), "model")
     return df.withColumn("rank", F.row_number().over(w)), fitted
 
@@ -138,6 +138,40 @@ def compare_models(spark: SparkSession, base_dir: str, seed: int = 42, presets:
     return df.select("model", "ap", "auc", "lift", "fit_seconds", "rank")
 
 
+def next_visit_models(spark: SparkSession, base_dir: str, seed: int = 42, presets: dict | None = None) -> DataFrame:
+    """Model families on the next-visit table, ranked by ROC-AUC on held-out persons."""
+    data = features.next_visit_features(read_panel(spark, base_dir))
+    names = [c for c in data.columns if c not in ("person_id", "quarter", "target")]
+    rows = sampling.group_split(data, 0.25, seed).cache()
+    df, _ = compare_families(spark, rows, presets or models.NEXT_VISIT_PRESETS, names, "side", "auc")
+    rows.unpersist()
+    return df.select("model", "auc", "ap", "f1", "accuracy", "fit_seconds", "rank")
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str, first_quarter: int = 8) -> DataFrame:
+    """Ranking and calibration of the transition model in each quarter, learned from earlier quarters only."""
+    rows = _modelling_rows(spark, base_dir).cache()
+    counts = {r["quarter"]: (r["n"], r["pos"]) for r in rows.groupBy("quarter").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")).collect()}
+
+    def tested(quarter: int) -> tuple:
+        n, pos = counts[quarter]
+        past = [c for q, c in counts.items() if q < quarter]
+        known, known_pos = sum(c[0] for c in past), sum(c[1] for c in past)
+        if known_pos in (0, known):
+            return quarter, known, n, pos / n, None, None, None, None, None
+        pre, model = models.fit_logistic(rows.filter(F.col("quarter") < quarter))
+        scored = models.score(pre, model, rows.filter(F.col("quarter") == quarter), ["target"]).select(
+            F.col("target").alias("label"), "prob")
+        m, mean = evaluate.binary_metrics(scored).first(), scored.agg(F.avg("prob")).first()[0]
+        return quarter, known, n, pos / n, m["auc"], m["ap"], m["lift"], mean, mean * n / pos if pos else None
+
+    found = side_by_side(spark, [partial(tested, q) for q in sorted(counts) if q >= first_quarter])
+    rows.unpersist()
+    return spark.createDataFrame(found, "quarter int, train_rows bigint, test_rows bigint, pos_rate double, auc double, "
+                                        "ap double, lift double, mean_prob double, calibration double")
+
+
 def screening_models(spark: SparkSession, base_dir: str, n: int = 100000, seed: int = 42,
                      presets: dict | None = None, full: bool = False) -> DataFrame:
     """Suspected-diabetes models from screening measures without glucose, ranked by AUC."""
