@@ -25,6 +25,22 @@ def test_finds_an_article_without_its_element():
     assert main_text(html) == " ".join([PARAGRAPH.replace("&amp;", "&").strip()] * 9)
 
 
+def test_keeps_articles_in_wrappers_with_telling_names():
+    text = " ".join([PARAGRAPH.replace("&amp;", "&").strip()] * 6)
+    inner = f"<p>{PARAGRAPH * 3}</p><p>{PARAGRAPH * 3}</p>"
+    aside = "<div class=sidebar><p>Elsewhere</p></div><div id=comments class=comments-area><p>Nice!</p></div>"
+    for wrapper in ("div class='layout has-sidebar'", "div class='content no-sidebar'", "div id=social-science", "form"):
+        end = wrapper.split()[0]
+        assert main_text(page(f"<{wrapper}><article>{inner}</article>{aside}</{end}>")) == text
+        assert main_text(page(f"<{wrapper}><div>{inner}</div>{aside}</{end}>")) == text
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = "".join(f"<article class=comment><p>{PARAGRAPH * 4}</p></article>" for _ in range(9))
+    html = page(f"<div class=has-sidebar><article><p>{PARAGRAPH}</p></article></div><div id=comments>{comments}</div>")
+    assert main_text(html) == PARAGRAPH.replace("&amp;", "&").strip()
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "<p>", "x"), (4, "u", "just text", "x"),

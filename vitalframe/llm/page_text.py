@@ -3,6 +3,7 @@
 A page is parsed to a tree.  Every node's density is its characters per tag, raised where few of them belong to links
 and lowered where many do.  Sums of the children's densities point to the element whose parts are dense: the article.
 The lowest density on its path up to the body is the threshold that its ancestors' other parts would have to pass.
+Names of elements and forms are only hints: what holds the article is not left out for its name.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from vitalframe.llm.text_batches import with_text_columns
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that are never part of an article's text.
-SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
-           "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
+SKIPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "button", "select",
+           "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
 #: Elements that run on within a line; all others begin and end a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -30,20 +31,26 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: Elements that an opening tag of their group ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+MARKS = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
+         r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|"
+         r"respond|disqus|replies|complementary|contentinfo)")
 #: Words in a class, id or role that mark menus, adverts, notices, shares and comments.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|"
-    r"respond|disqus|replies|complementary|contentinfo)(?:$|[\s_-])", re.I)
+MARKED = re.compile(rf"(?:^|[\s_-]){MARKS}(?:$|[\s_-])", re.I)
+#: Whole names of such parts.  Others, like "has-sidebar" or "social-science", may belong to what surrounds an article.
+NAMED = re.compile(
+    rf"(?:^|\s){MARKS}(?:[_-]+(?:{MARKS}|area|bar|block|box|container|inner|items?|links?|list|message|posts?|section|"
+    r"widget|wrap|wrapper|\d+))*(?:$|\s)", re.I)
 
 
 class Node:
     """An element with the pieces of text and elements inside it."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skipped", "hint", "holds", "chars", "tags", "link_chars", "link_tags",
+                 "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, hint: int = 0):
+        self.tag, self.parent, self.skipped, self.hint = tag, parent, skipped, hint
+        self.holds = False
         self.parts: list[str | Node] = []
 
 
@@ -54,6 +61,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.now = Node("html", None)
         self.nodes = [self.root]
+        self.hints: set[int] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -65,9 +73,18 @@ class Tree(HTMLParser):
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else ""
         plain = tag not in ("article", "main", "h1")
         hidden = plain and any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        out = self.now.skipped or tag in SKIPPED or hidden or bool(plain and marks and MARKED.search(marks)) or (
-            tag == "header" and not self._inside("article"))
-        node = Node(tag, self.now, out)
+        out = self.now.skipped or tag in SKIPPED or hidden or (tag == "header" and not self._inside("article"))
+        marked = bool(marks and not out and MARKED.search(marks))
+        hint = 0
+        if plain and not out and (marked or tag == "form"):
+            hint = 2 if marked and NAMED.search(marks) else 1
+            self.hints.add(hint)
+        node = Node(tag, self.now, out, hint)
+        if not out and (tag == "main" or tag == "article" and not marked and not self._inside("article")):
+            up = self.now
+            while up and not up.holds:
+                up.holds = True
+                up = up.parent
         self.now.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -98,6 +115,26 @@ class Tree(HTMLParser):
         self.now.parts.append(data)
 
 
+def leave_out(nodes: list[Node], hint: int) -> None:
+    """Skip the nodes with ``hint`` and all inside them, unless they surround the article.
+
+    A node surrounds it if it holds an article or main element, or most of the page's unlinked text; one whose whole
+    name (hint 2) says that it is something else has to hold both.
+    """
+    chars = dict.fromkeys(nodes, 0)
+    for n in reversed(nodes):
+        if not n.skipped and n.tag != "a":
+            chars[n] += sum(len(p.strip()) for p in n.parts if isinstance(p, str))
+            if n.parent:
+                chars[n.parent] += chars[n]
+    for n in nodes:
+        if n.parent and n.parent.skipped:
+            n.skipped = True
+        elif n.hint == hint:
+            signs = n.holds, chars[n] * 2 > chars[nodes[0]]
+            n.skipped = n.skipped or not (all(signs) if hint == 2 else any(signs))
+
+
 def weigh(nodes: list[Node]) -> None:
     """Composite density of every node, and the sum of its children's; ``nodes`` has parents before children."""
     for n in nodes:
@@ -163,6 +200,8 @@ def main_text(html: str) -> str:
     tree.feed(html)
     tree.close()
     nodes = tree.nodes
+    for hint in sorted(tree.hints, reverse=True):
+        leave_out(nodes, hint)
     weigh(nodes)
     best = max((n for n in nodes if not n.skipped), key=lambda n: (n.total, n.chars))
     path, node = [best.density], best
