@@ -41,6 +41,15 @@ def test_long_comments_do_not_replace_a_short_article():
     assert main_text(html) == PARAGRAPH.replace("&amp;", "&").strip()
 
 
+def test_keeps_all_sections_of_an_article():
+    sections = "".join(f"<section>{''.join(f'<p>{k}{i} {PARAGRAPH * 5}</p>' for i in range(5))}</section>" for k in "ab")
+    plain = " ".join(f"{k}{i} " + " ".join([PARAGRAPH.replace("&amp;", "&").strip()] * 5) for k in "ab" for i in range(5))
+    menu = "<div>" + "".join(f"<a href=/{i}>Page {i}</a> " for i in range(20)) + "</div>"
+    for tag in ("article", "main", "div"):
+        html = page(f"{menu}<{tag}><h1>Heading</h1>{sections}<p><a href=/more>See also</a></p></{tag}><div>Imprint</div>")
+        assert main_text(html).removesuffix(" See also") == "Heading " + plain
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (3, "u", "<p>", "x"), (4, "u", "just text", "x"),

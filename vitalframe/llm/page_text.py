@@ -40,6 +40,10 @@ MARKED = re.compile(rf"(?:^|[\s_-]){MARKS}(?:$|[\s_-])", re.I)
 NAMED = re.compile(
     rf"(?:^|\s){MARKS}(?:[_-]+(?:{MARKS}|area|bar|block|box|container|inner|items?|links?|list|message|posts?|section|"
     r"widget|wrap|wrapper|\d+))*(?:$|\s)", re.I)
+#: Elements of running text.
+FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
+#: Unlinked characters from which any other element counts as running text.
+FLOW_CHARS = 200
 
 
 class Node:
@@ -194,6 +198,30 @@ def blocks_of(node: Node) -> list[str]:
     return blocks
 
 
+def lines_of(node: Node) -> list[list[str | Node]]:
+    """The parts of ``node``: each block by itself, and what runs on within a line together."""
+    lines: list[list[str | Node]] = [[]]
+    for part in node.parts:
+        if isinstance(part, str) or part.tag in INLINE:
+            lines[-1].append(part)
+        else:
+            lines += [[part], []]
+    return [x for x in lines if x]
+
+
+def is_links(line: list[str | Node], threshold: float) -> bool:
+    """Whether a line or block is sparser than ``threshold`` and mostly links."""
+    inside = [p for p in line if isinstance(p, Node) and not p.skipped]
+    chars = sum(p.chars for p in inside) + sum(len(p.strip()) for p in line if isinstance(p, str))
+    return any(p.density < threshold for p in inside) and sum(p.link_chars for p in inside) * 2 > chars
+
+
+def is_flow(line: list[str | Node]) -> bool:
+    """Whether a line or block is a heading, a paragraph or as long as one."""
+    return any(isinstance(p, Node) and not p.skipped and p.chars and (
+        p.tag in FLOW or p.chars - p.link_chars >= FLOW_CHARS) for p in line)
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line; empty if the page has no text of its own."""
     tree = Tree()
@@ -204,17 +232,22 @@ def main_text(html: str) -> str:
         leave_out(nodes, hint)
     weigh(nodes)
     best = max((n for n in nodes if not n.skipped), key=lambda n: (n.total, n.chars))
-    path, node = [best.density], best
+    path, node = [best], best
     while node.parent:
         node = node.parent
-        path.append(node.density)
-    threshold = min(path)
-    # An article's parts may lie beside each other: go up while the parent's other parts are as dense as the path.
+        path.append(node)
+    threshold = min(n.density for n in path)
+    enclosed = any(n.tag in ("article", "main") for n in path)
+    # An article's parts may lie beside each other: go up to the element that encloses them and leave out lists of
+    # links.  Without such an element, go up while there are no links beside the path, or running text among them.
     while best.parent and best.tag not in ("article", "main"):
-        rest = [p for p in best.parent.parts if isinstance(p, Node) and p is not best and not p.skipped and p.chars]
-        if any(p.density < threshold and p.link_chars * 2 > p.chars for p in rest):
+        up = best.parent
+        lines = lines_of(up)
+        kept = [x for x in lines if best in x or not is_links(x, threshold)]
+        if not enclosed and len(kept) < len(lines) and not any(is_flow(x) for x in kept if best not in x):
             break
-        best = best.parent
+        up.parts = [p for x in kept for p in x]
+        best = up
     return " ".join(blocks_of(best))
 
 
