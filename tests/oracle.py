@@ -8,8 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ["users", "records", "checkups", "activity_logs", "panel", "screening", "record_changes",
-               "member_requests", "band_targets", "embeddings"]
+TABLE_NAMES = ["users", "records", "checkups", "checkup_answers", "activity_logs", "panel", "screening",
+               "record_changes", "member_requests", "band_targets", "embeddings"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

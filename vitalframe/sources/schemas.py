@@ -33,6 +33,8 @@ CHECKUPS = _s(("id", LongType()), ("user_id", LongType()), ("quarter", IntegerTy
               ("hemoglobin", DoubleType()), ("ast", IntegerType()), ("alt", IntegerType()), ("ggt", IntegerType()),
               ("creatinine", DoubleType()), ("grade", IntegerType()), ("memo", StringType()))
 
+CHECKUP_ANSWERS = _s(("checkup_id", LongType()), ("smoking", IntegerType()), ("family_history", IntegerType()))
+
 ACTIVITY_LOGS = _s(("id", LongType()), ("user_id", LongType()), ("username", StringType()),
                    ("action", StringType()), ("detail", StringType()), ("created_at", TimestampNTZType()))
 
@@ -66,6 +68,7 @@ TABLES = {
     "users": USERS,
     "records": RECORDS,
     "checkups": CHECKUPS,
+    "checkup_answers": CHECKUP_ANSWERS,
     "activity_logs": ACTIVITY_LOGS,
     "panel": PANEL,
     "screening": SCREENING,
