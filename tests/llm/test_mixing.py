@@ -39,6 +39,15 @@ def test_expected_tokens_reach_their_targets(spark, mixed):
     assert min(r["rate"] for r in rows) >= 0
 
 
+@pytest.mark.parametrize("least", [0.5, 1.0])
+def test_targets_are_reached_without_dropping(mixed, least):
+    rates = mixing.mixing_rates(mixed, mixed, {"a": 1, "b": 1}, least=least).join(
+        mixed.groupBy("doc_id", F.xxhash64("text").alias("text_key")).count(), ["doc_id", "text_key"])
+    tokens = F.col("rate") * F.col("n_tokens") * F.col("count")
+    a, b, lowest = rates.agg(*[F.sum(tokens * F.get("posterior", F.lit(i))) for i in (0, 1)], F.min("rate")).first()
+    assert abs(a / (a + b) - 0.5) < 0.001 and lowest >= least
+
+
 def test_rows_are_taken_whole(spark, mixed):
     taken = mixing.mixed_documents(mixed, mixed, {"a": 1, "b": 1}, least=1.0)
     assert taken.columns == mixed.columns

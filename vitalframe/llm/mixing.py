@@ -102,6 +102,8 @@ def fitted_steps(members: DataFrame, shares: list[float], least: float, most: fl
 
     Minimises the sum over domains of (expected tokens - target)^2 / tokens at rate one.  Documents are scaled by their
     tokens, so long and short ones move alike.  Each step is one pass that sums a few numbers.
+
+    With a lowest rate above 0 a domain can only shrink so far.  The whole then grows until that is the domain's share.
     """
     weight = F.col("n_tokens") * F.col("copies")
     k = range(len(shares))
@@ -112,14 +114,18 @@ def fitted_steps(members: DataFrame, shares: list[float], least: float, most: fl
 
     steps: list[list[float]] = []
     held = base = expected(F.lit(1.0))
-    total = sum(base)
-    targets = [total * s for s in shares]
+    whole = max([sum(base), *[least * b / s for b, s in zip(base, shares) if s]])
     for _ in range(STEPS):
+        targets = [whole * s for s in shares]
         gap = [(held[i] - targets[i]) / base[i] if base[i] else 0.0 for i in k]
         if max(map(abs, gap)) < 1e-4:
             break
         steps.append(gap)
-        held = expected(rate_of(steps, least, most))
+        last, held = held, expected(rate_of(steps, least, most))
+        if least > 0:
+            # Repeats of other domains' documents add to a domain as well, by their posteriors.
+            stuck = [i for i in k if shares[i] and last[i] - held[i] <= 0.1 * (last[i] - targets[i])]
+            whole = max([whole, *[held[i] / shares[i] for i in stuck]])
     return steps
 
 
@@ -127,8 +133,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str
                  most: float = 8.0) -> DataFrame:
     """``doc_id, text_key, n_tokens, p, rate`` for each id and text of ``documents``.
 
-    ``targets`` gives each domain's share of expected tokens; the whole stays as large as ``documents``, unless the
-    range from ``least`` to ``most`` forbids it.  Null and empty texts have no tokens; their rate follows from an even
+    ``targets`` gives each domain's share of expected tokens; the whole stays as large as ``documents``, or grows as
+    far as ``least`` makes it necessary; only ``most`` can keep a domain below its share.  Null and empty texts have no tokens; their rate follows from an even
     posterior.  ``text_key`` is the text's 64-bit hash, so rows that repeat an id keep rates of their own.
     """
     domains = sorted(targets)
