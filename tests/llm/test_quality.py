@@ -43,6 +43,19 @@ def test_counts_and_verdicts(spark):
     assert quality_rules.kept_documents(df.limit(0)).count() == 0
 
 
+def test_sources_are_judged_alike_at_every_size(spark):
+    def text(i, signs):
+        return " ".join(f"w{i}x{k}" + (" |" if k < signs else "") for k in range(40))
+
+    rows = [(i, text(i, 0), "en", "prose") for i in range(900)]
+    rows += [(1000 + i, text(i, 35), "en", "tables") for i in range(250)]
+    rows += [(2000 + i, text(i, 35), "en", "few tables") for i in range(8)]
+    rows += [(3000, "#$%&" * 5 + " " + text(0, 0).replace(" ", " #$%&|<>"), "en", "prose")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    lost = {r["doc_id"] for r in quality_rules.quality_verdicts(df).collect() if not r["kept"]}
+    assert lost == {3000}
+
+
 def test_model_judges_unseen_texts(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "STEPS", 4000)
     rng = random.Random(2)

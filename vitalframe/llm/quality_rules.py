@@ -1,8 +1,8 @@
 """Quality rules whose cut-offs follow the data: quantile sketches per language and source.
 
 Every text gets a few counts.  Texts that pass the fixed base rules feed one quantile sketch per language, source and
-measure; the sketches of a language merge into one that serves sources with few texts.  A text is kept if each of its
-measures lies within a fence around its own group's median.  Everything runs as built-in column expressions.
+measure; the sketches of a language merge into one.  A text is kept if each of its measures lies within the wider of two
+fences, around its source's and its language's median.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ WORD_GAP = "[ \\x09-\\x0D]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: Sources with fewer accepted texts use the sketch of their language.
-MIN_TEXTS = 200
 #: How many spreads from the median a measure may lie.
 SPREADS = 6.0
 #: Measures with the least spread that counts, so that a uniform source does not reject small deviations.
@@ -84,17 +82,19 @@ def _measures() -> dict[str, Column]:
 def fences(counted: DataFrame) -> DataFrame:
     """Lowest and highest accepted value of every measure, one row per language and source."""
     good = counted.filter(~F.col("base_failed"))
-    own = good.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in LEAST_SPREAD])
+    own = good.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in LEAST_SPREAD])
     by_lang = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LEAST_SPREAD])
     joined = own.alias("o").join(by_lang.alias("a"), F.col("o.lang").eqNullSafe(F.col("a.lang"))).select(
         "o.*", *[f"a.all_{m}" for m in LEAST_SPREAD])
     out = []
     for m, least in LEAST_SPREAD.items():
-        sketch = F.when(F.col("n") >= MIN_TEXTS, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        spread = SPREADS * F.greatest(high - low, F.lit(least))
-        out += [(mid - spread).alias(f"low_{m}"), (mid + spread).alias(f"high_{m}")]
+        lows, highs = [], []
+        for sketch in (m, f"all_{m}"):
+            low, mid, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.5, 0.75))
+            spread = SPREADS * F.greatest(high - low, F.lit(least))
+            lows.append(mid - spread)
+            highs.append(mid + spread)
+        out += [F.least(*lows).alias(f"low_{m}"), F.greatest(*highs).alias(f"high_{m}")]
     return joined.select("lang", "source", *out)
 
 
