@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalframe.llm import (byte_bpe, impact_search, mixing, page_text, quality_model, quality_rules, sharding, simhash,
-                            token_files)
+from vitalframe.llm import (byte_bpe, impact_search, languages, mixing, page_text, quality_model, quality_rules,
+                            sharding, simhash, token_files)
 from vitalframe.session import new_work_dir
 
 #: Accepted from this probability of good quality on.
@@ -95,3 +95,11 @@ def quality_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte-level tokens of every document, and proof that they decode to its text."""
     return byte_bpe.round_trip(table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main language of every document, learned from documents that are not held out."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit(documents.filter(~held_out()))
+    return languages.with_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
