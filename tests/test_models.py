@@ -1,5 +1,6 @@
 """Fitted models: planted effects are found, baselines are beaten, and saved models score identically."""
 
+import math
 import os
 import tempfile
 
@@ -42,3 +43,42 @@ def test_checkup_histories_build_features(spark, sf001):
     rows = checkup_feature_rows(users, checkups)
     assert rows.count() == checkups.join(users.select(F.col("id").alias("user_id")), "user_id", "left").count()
     assert set(features.FEATURES) <= set(rows.columns)
+
+
+def test_scores_and_drivers_equal_a_plain_calculation(spark, sf001, tmp_path):
+    """A saved model is used as it is: scores and drivers follow from its weights alone."""
+    from vitalframe.plans import models as jobs
+    from vitalframe.sources.tables import read_table
+    pre = models.Preprocess(features.FEATURES, dict.fromkeys(features.FEATURES, 1.5),
+                            dict.fromkeys(features.FEATURES, 0.5), dict.fromkeys(features.FEATURES, 4.0))
+    weights = [(-1) ** i * i / 200 for i in range(len(features.FEATURES))]
+    path = str(tmp_path / "saved")
+    models.save_model(spark, path, pre, models.LogisticModel([0.0] * len(weights), 0.0), 0.1, {})
+    models.save_model(spark, path, pre, models.LogisticModel(weights, -0.3), 0.1, {})  # the newest counts
+    users, checkups = read_table(spark, sf001, "users"), read_table(spark, sf001, "checkups")
+    rows = {}
+    for r in jobs.checkup_feature_rows(users, checkups).select("user_id", "id", "quarter", *features.FEATURES).collect():
+        if r["user_id"] not in rows or (r["quarter"], r["id"]) > (rows[r["user_id"]]["quarter"], rows[r["user_id"]]["id"]):
+            rows[r["user_id"]] = r
+    parts = {u: [w * ((1.5 if r[f] is None else r[f]) - 0.5) / 4 for f, w in zip(features.FEATURES, weights)]
+             for u, r in rows.items()}
+    scores = {r["user_id"]: r["prob"] for r in jobs.score_transition(spark, sf001, path).collect() if r["eligible"]}
+    assert scores
+    for user, prob in scores.items():
+        assert abs(prob - 1 / (1 + math.exp(0.3 - sum(parts[user])))) < 6e-4
+    found = jobs.risk_drivers(spark, sf001, path).collect()
+    for r in found:
+        best = sorted((-p, i) for i, p in enumerate(parts[r["user_id"]]) if p > 0)
+        assert features.FEATURES[best[r["rank"] - 1][1]] == r["feature"]
+        assert abs(-best[r["rank"] - 1][0] - r["contribution"]) < 6e-4
+
+
+def test_importances_come_from_the_comparison_made_before(spark, sf001, monkeypatch):
+    from vitalframe.plans import models as jobs
+    presets = {"tree": {"kind": "tree", "maxDepth": 3}, "boosted": {"kind": "gbt", "maxIter": 20, "stepSize": 0.1, "maxDepth": 3}}
+    compared = jobs.compare_models(spark, sf001, seed=7, presets=presets).collect()
+    assert all(r["auc"] > 0.5 for r in compared)
+    monkeypatch.setattr(jobs, "compare_families", None)  # no second comparison
+    found = jobs.feature_importance(spark, sf001, seed=7, presets=presets).collect()
+    assert abs(sum(r["pct"] for r in found if r["kind"] == "family") - 100) < 1
+    assert [r["rank"] for r in found if r["kind"] == "feature"] == list(range(1, 26))

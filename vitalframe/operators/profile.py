@@ -2,7 +2,7 @@
 
 Each job returns the table behind one chart.  Wide per-column statistics are
 computed by unpivoting to ``(column_name, value)`` so one aggregation covers all
-columns; exact quartiles use a distributed sort (``ordering.exact_quantiles``)
+columns; exact quartiles come from counts of digits (``quantiles.column_quantiles``)
 instead of collecting a column into one task.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitalframe.functions.rounding import round_half_even
 from vitalframe.operators.features import transition_labels, transition_pairs
 from vitalframe.operators.ordering import exact_quantiles
+from vitalframe.operators.quantiles import column_quantiles
 from vitalframe.sources.schemas import METRICS
 
 PROFILE_COLUMNS = ["quarter", "age", "severity", *METRICS, "grade"]
@@ -43,14 +44,16 @@ def long_values(panel: DataFrame, columns: list[str], keep=()) -> DataFrame:
     ])).alias("_kv")).select(*keep, "_kv.column_name", "_kv.value")
 
 
-def _quartiles_wide(long_df: DataFrame, probs, approx: bool) -> DataFrame:
+def _quartiles_wide(panel: DataFrame, columns: list[str], probs, approx: bool = False) -> DataFrame:
+    """``column_name`` and one column a quantile: ``p25`` and so on."""
+    names = [f"p{int(p * 100)}" for p in probs]
     if approx:
-        return long_df.groupBy("column_name").agg(
+        return long_values(panel, columns).groupBy("column_name").agg(
             F.percentile_approx("value", list(probs), 10000).alias("_q")).select(
-            "column_name", *[F.col("_q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(probs)])
-    q = exact_quantiles(long_df, "value", list(probs), ["column_name"])
-    return q.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("prob") == float(p), F.col("quantile"))).alias(f"p{int(p * 100)}") for p in probs])
+            "column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    found = column_quantiles(panel, columns, list(probs))
+    return panel.sparkSession.createDataFrame(
+        [(c, *own) for c, own in found.items()], ", ".join(["column_name string", *[f"{n} double" for n in names]]))
 
 
 def column_profile(panel: DataFrame, approx: bool = False) -> DataFrame:
@@ -62,8 +65,9 @@ def column_profile(panel: DataFrame, approx: bool = False) -> DataFrame:
         F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"), F.count("value").alias("count"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    qs = _quartiles_wide(lv.filter(F.col("value").isNotNull()), (0.25, 0.5, 0.75), approx)
-    out = _const_join(stats.join(qs, "column_name", "left"), totals)
+    # One row a column.
+    qs = _quartiles_wide(panel, PROFILE_COLUMNS, (0.25, 0.5, 0.75), approx)
+    out = _const_join(stats.join(F.broadcast(qs), "column_name", "left"), totals)
     return out.select("column_name", "rows", F.col("persons").cast("bigint"), "quarters", "nulls", "count", "mean",
                       "sd", "min", "p25", "p50", "p75", "max")
 
@@ -164,8 +168,7 @@ def histograms(panel: DataFrame, bins: int = 60) -> DataFrame:
 def iqr_outliers(panel: DataFrame) -> DataFrame:
     lv = long_values(panel, METRICS).withColumnRenamed("column_name", "metric")
     total = panel.agg(F.count(F.lit(1)).alias("_rows"))
-    q = _quartiles_wide(lv.filter(F.col("value").isNotNull()).withColumnRenamed("metric", "column_name"),
-                        (0.25, 0.75), False).withColumnRenamed("column_name", "metric")
+    q = _quartiles_wide(panel, METRICS, (0.25, 0.75)).withColumnRenamed("column_name", "metric")
     q = q.withColumn("_iqr", F.col("p75") - F.col("p25")).withColumns({
         "lo_fence": F.col("p25") - 1.5 * F.col("_iqr"), "hi_fence": F.col("p75") + 1.5 * F.col("_iqr")})
     j = lv.join(F.broadcast(q), "metric")

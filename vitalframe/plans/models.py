@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalframe.operators import evaluate, features, models, sampling
 from vitalframe.operators.members import latest_checkup
 from vitalframe.plans.modeling import screening_rows
-from vitalframe.session import new_work_dir
+from vitalframe.session import kept_dir
 from vitalframe.sources.tables import read_panel, read_table
 
 
@@ -23,6 +23,11 @@ def _modelling_rows(spark, base_dir, n=None, seed=42):
     return features.feature_table(panel)
 
 
+def saved_models(spark: SparkSession, base_dir: str, label: str = "transition-model") -> str:
+    """Where models of the present panel are kept."""
+    return kept_dir(spark, label, f"{base_dir.rstrip('/')}/panel.parquet")
+
+
 def train_and_save(spark: SparkSession, base_dir: str, model_dir: str, n: int | None = None, seed: int = 42,
                    evaluate_holdout: bool = True) -> dict:
     """Full training run: leakage check, person holdout evaluation, refit on all rows, save."""
@@ -51,8 +56,11 @@ def train_and_save(spark: SparkSession, base_dir: str, model_dir: str, n: int |
 
 def train_transition_model(spark: SparkSession, base_dir: str, n: int | None = None, model_dir: str | None = None
                            ) -> DataFrame:
-    """Coefficients (standardised scale) of the final ridge logistic model, one row per feature."""
-    path = model_dir or new_work_dir(spark, "transition-model")
+    """Coefficients (standardised scale) of the final ridge logistic model, one row per feature.
+
+    The model is saved in ``model_dir``.  Without it, one of the whole panel is kept for scoring until the panel changes.
+    """
+    path = model_dir or saved_models(spark, base_dir, "transition-model" if n is None else f"transition-model-{n}")
     train_and_save(spark, base_dir, path, n)
     loaded = models.load_model(spark, path)
     return models.coefficient_rows(spark, loaded[0], loaded[1])
@@ -80,7 +88,8 @@ def score_members(users: DataFrame, checkups: DataFrame, pre, model) -> DataFram
 
 
 def _fitted(spark, base_dir, model_dir=None):
-    path = model_dir or new_work_dir(spark, "transition-model")
+    """The saved model; only where there is none yet, one is trained and saved."""
+    path = model_dir or saved_models(spark, base_dir)
     loaded = models.load_model(spark, path)
     if loaded is None:
         train_and_save(spark, base_dir, path, evaluate_holdout=False)
@@ -106,45 +115,54 @@ def risk_drivers(spark: SparkSession, base_dir: str, model_dir: str | None = Non
 
 
 def side_by_side(spark: SparkSession, jobs: list) -> list:
-    """Results of independent jobs, run at the same time: boosting waits for one small Spark job after another."""
+    """Results of independent jobs, run at the same time: small fits leave most cores free."""
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
         return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
 
 
 def compare_families(spark, rows: DataFrame, presets: dict, feature_list: list[str], split_col: str,
-                     rank_by: str) -> tuple[DataFrame, dict]:
+                     rank_by: str) -> tuple[DataFrame, dict[str, list[float]]]:
+    """Metrics of each family on the test side, and the importance of every feature to it."""
+    rows = rows.cache()
     train, test = rows.filter(F.col(split_col) == "train"), rows.filter(F.col(split_col) == "test")
     pre = models.Preprocess.fit(train, feature_list)
 
     def fitted_family(preset: dict):
         _, model, secs = models.fit_family(preset, train, feature_list, pre)
         m = evaluate.binary_metrics(models.holdout_scores(preset, pre, model, test, [])).first()
-        return preset, pre, model, m, secs
+        return m, float(secs), models.importances(preset, model)
+
+    found = dict(zip(presets, side_by_side(spark, [partial(fitted_family, p) for p in presets.values()])))
+    rows.unpersist()
+    df = spark.createDataFrame(
+        [(name, m["ap"], m["auc"], m["lift"], m["accuracy"], m["f1"], secs) for name, (m, secs, _) in found.items()],
+        "model string, ap double, auc double, lift double, accuracy double, f1 double, fit_seconds double")
+    w = Window.orderBy(F.col(rank_by).desc_nulls_last(), "model")  # one row a family
+    return df.withColumn("rank", F.row_number().over(w)), {name: f[2] for name, f in found.items()}
 
-    found = side_by_side(spark, [partial(fitted_family, p) for p in presets.values()])
-    fitted = {name: f[:4] for name, f in zip(presets, found)}
-    results = [(name, m["ap"], m["auc"], m["lift"], m["accuracy"], m["f1"], float(secs))
-               for name, (_, _, _, m, secs) in zip(presets, found)]
-    df = spark.createDataFrame(results, "model string, ap double, auc double, lift double, accuracy double, "
-                                        "f1 double, fit_seconds double")
-    w = Window.orderBy(F.col(rank_by).desc_nulls_last(), "model")
-    return df.withColumn("rank", F.row_number().over(w)), fitted
+
+def _compared(spark: SparkSession, base_dir: str, seed: int, presets: dict | None) -> tuple[DataFrame, list[float]]:
+    """The comparison of the transition families, and the feature importances of the best, which are kept."""
+    presets = presets or models.TRANSITION_PRESETS
+    rows = sampling.group_split(_modelling_rows(spark, base_dir), 0.25, seed)
+    df, importances = compare_families(spark, rows, presets, features.FEATURES, "side", "ap")
+    best = importances[df.filter(F.col("rank") == 1).first()["model"]]
+    models.save_notes(spark, saved_models(spark, base_dir, "compared-models"),
+                      {"seed": seed, "presets": presets, "importances": best})
+    return df, best
 
 
 def compare_models(spark: SparkSession, base_dir: str, seed: int = 42, presets: dict | None = None) -> DataFrame:
     """Model families on one person-level split of the transition table, ranked by average precision."""
-    rows = sampling.group_split(_modelling_rows(spark, base_dir), 0.25, seed).cache()
-    df, _ = compare_families(spark, rows, presets or models.TRANSITION_PRESETS, features.FEATURES, "side", "ap")
-    return df.select("model", "ap", "auc", "lift", "fit_seconds", "rank")
+    return _compared(spark, base_dir, seed, presets)[0].select("model", "ap", "auc", "lift", "fit_seconds", "rank")
 
 
 def next_visit_models(spark: SparkSession, base_dir: str, seed: int = 42, presets: dict | None = None) -> DataFrame:
     """Model families on the next-visit table, ranked by ROC-AUC on held-out persons."""
     data = features.next_visit_features(read_panel(spark, base_dir))
     names = [c for c in data.columns if c not in ("person_id", "quarter", "target")]
-    rows = sampling.group_split(data, 0.25, seed).cache()
+    rows = sampling.group_split(data, 0.25, seed)
     df, _ = compare_families(spark, rows, presets or models.NEXT_VISIT_PRESETS, names, "side", "auc")
-    rows.unpersist()
     return df.select("model", "auc", "ap", "f1", "accuracy", "fit_seconds", "rank")
 
 
@@ -179,7 +197,7 @@ def screening_models(spark: SparkSession, base_dir: str, n: int = 100000, seed:
     if not full:
         data = sampling.stratified_sample(data, n, seed)
     feats = [c for c in data.columns if c not in ("screen_id", "target")]
-    rows = sampling.stratified_split(data, "target", "screen_id", 0.25, seed).cache()
+    rows = sampling.stratified_split(data, "target", "screen_id", 0.25, seed)
     if full:
         presets = {"boosted_full": {"kind": "gbt", "maxIter": 500, "stepSize": 0.05, "maxDepth": 7}}
     df, _ = compare_families(spark, rows, presets or models.SCREENING_PRESETS, feats, "side", "auc")
@@ -188,12 +206,13 @@ def screening_models(spark: SparkSession, base_dir: str, n: int = 100000, seed:
 
 def feature_importance(spark: SparkSession, base_dir: str, seed: int = 42, presets: dict | None = None,
                        top: int = 25) -> DataFrame:
-    """Importance ranking of the best transition model's features, and totals per feature family."""
-    rows = sampling.group_split(_modelling_rows(spark, base_dir), 0.25, seed).cache()
-    df, fitted = compare_families(spark, rows, presets or models.TRANSITION_PRESETS, features.FEATURES, "side", "ap")
-    best = df.filter(F.col("rank") == 1).first()["model"]
-    preset, pre, model, _ = fitted[best]
-    imp = models.importances(preset, model, features.FEATURES)
+    """Importance ranking of the best transition model's features, and totals per feature family.
+
+    A comparison of the same panel and presets that was made before is used again.
+    """
+    kept = models.load_notes(spark, saved_models(spark, base_dir, "compared-models"))
+    same = kept and (kept["seed"], kept["presets"]) == (seed, presets or models.TRANSITION_PRESETS)
+    imp = kept["importances"] if same else _compared(spark, base_dir, seed, presets)[1]
     total = sum(imp) or 1.0
     order = sorted(range(len(imp)), key=lambda i: (-imp[i], i))
     feat_rows = [("feature", features.FEATURES[i], float(imp[i]), 100.0 * imp[i] / total, r + 1)
@@ -214,7 +233,11 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
     sp = screening_preset or models.SCREENING_PRESETS["boosted_a"]
     panel = read_panel(spark, base_dir)
     n_persons = panel.select("person_id").distinct().count()
-    jobs = []
+    jobs, cached = [], []
+
+    def split(rows):
+        cached.append(rows.cache())
+        return cached[-1]
 
     def run(mode, size, counted, preset, train, test, feats):
         rows = counted.count()
@@ -225,11 +248,11 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
     sizes = sorted({min(s, n_persons) for s in person_sizes})
     if "persons" in modes:
         for s in sizes:
-            rows = sampling.group_split(features.feature_table(sampling.sample_persons(panel, s, seed)), 0.25, seed).cache()
+            rows = split(sampling.group_split(features.feature_table(sampling.sample_persons(panel, s, seed)), 0.25, seed))
             jobs.append(partial(run, "persons", s, rows, tp, rows.filter(F.col("side") == "train"),
                                 rows.filter(F.col("side") == "test"), features.FEATURES))
     if "fixed_test" in modes:
-        all_rows = sampling.group_split(features.feature_table(panel), 0.25, seed).cache()
+        all_rows = split(sampling.group_split(features.feature_table(panel), 0.25, seed))
         test = all_rows.filter(F.col("side") == "test")
         train_all = all_rows.filter(F.col("side") == "train")
         train_persons = train_all.select("person_id").distinct()
@@ -243,10 +266,13 @@ def learning_curve(spark: SparkSession, base_dir: str, seed: int = 42, person_si
         n_rows = data.count()
         feats = [c for c in data.columns if c not in ("screen_id", "target")]
         for s in sorted({min(x if x is not None else n_rows, n_rows) for x in row_sizes}):
-            rows = sampling.stratified_split(sampling.stratified_sample(data, s, seed), "target", "screen_id", 0.25, seed).cache()
+            rows = split(sampling.stratified_split(sampling.stratified_sample(data, s, seed), "target", "screen_id", 0.25, seed))
             jobs.append(partial(run, "screening", s, rows, sp, rows.filter(F.col("side") == "train"),
                                 rows.filter(F.col("side") == "test"), feats))
-    df = spark.createDataFrame(side_by_side(spark, jobs), "mode string, size bigint, rows bigint, ap double, auc double")
+    found = side_by_side(spark, jobs)
+    for rows in cached:
+        rows.unpersist()
+    df = spark.createDataFrame(found, "mode string, size bigint, rows bigint, ap double, auc double")
     w = Window.partitionBy("mode").orderBy(F.col("size").desc())
     ranked = df.withColumn("_r", F.row_number().over(w))
     gains = ranked.groupBy("mode").agg(

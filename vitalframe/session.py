@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -86,3 +87,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def kept_dir(spark: SparkSession, label: str, table: str) -> str:
+    """Folder under the checkpoint root for what was learned from ``table`` as it is now.
+
+    Its name follows from the table's path and its files' names, sizes and times, so a changed table has a new one.
+    """
+    fs, p = _fs_and_path(spark, table)
+    files = fs.listFiles(p, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return f"{checkpoint_root(spark)}/{label}-{sha256(' '.join(sorted(found)).encode()).hexdigest()[:24]}"
