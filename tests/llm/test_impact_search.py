@@ -41,3 +41,14 @@ def test_few_and_no_rows(spark):
     got = impact_search.top_k(df, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
     assert list(map(tuple, got)) == [(0, 1, 20, 8192), (0, 2, 3, -4096), (20, 1, 0, 8192), (20, 2, 3, -8192)]
     assert impact_search.top_k(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_large_components_and_long_vectors(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.choice([4e7, -3e8, 0.5, 1e-3]) + i for _ in range(6)]) for i in range(60)]
+    rows += [(i, [rng.gauss(0, 1) for _ in range(5000)]) for i in range(60, 75)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = impact_search.top_k(df, F.col("vec_id") % 20 == 0)
+    want = plain(rows)
+    top = 2 ** 63 - 1
+    assert sorted(map(tuple, got.collect())) == [(q, r, i, max(-top - 1, min(top, s))) for q, r, i, s in want]

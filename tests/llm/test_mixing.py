@@ -66,3 +66,15 @@ def test_copies_follow_the_rate(spark):
     d = spark.range(20000).select("id", mixing.copies_to_take(F.lit(1.25), "id").alias("n"))
     row = d.agg(F.avg("n"), F.min("n"), F.max("n")).first()
     assert abs(row[0] - 1.25) < 0.02 and row[1:] == (1, 2)
+
+
+def test_a_rare_domain_reaches_half_of_all_tokens(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(WORDS["b" if i % 50 == 0 else "a"], k=30)), "b" if i % 50 == 0 else "a", "")
+            for i in range(1000)]
+    df = documents(spark, rows)
+    for least in (0.0, 1.0):
+        rates = mixing.mixing_rates(df, df, {"a": 1, "b": 1}, least)
+        assert all(abs(r["share"] - 0.5) < 0.005 for r in mixing.reached_shares(rates, {"a": 1, "b": 1}).collect())
+    capped = mixing.mixing_rates(df, df, {"a": 1, "b": 1}, most=8.0)
+    assert mixing.reached_shares(capped, {"a": 1, "b": 1}).filter("domain = 'b'").first()["share"] < 0.4

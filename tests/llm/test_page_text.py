@@ -59,3 +59,25 @@ def test_odd_pages(spark):
     got = {r["page_id"]: r for r in page_texts(df).collect()}
     assert [got[i]["text"] for i in range(1, 7)] == ["", "", "", "just text", "deep", ""]
     assert got[7]["n_chars"] == 99_999 and page_texts(df).count() == 8 and page_texts(df.limit(0)).count() == 0
+
+
+def test_comments_longer_than_the_article_stay_out():
+    """The blocks' names are usual ones; comments are made up."""
+    names = ("comments", "comments-list", "comment-section", "commentlist", "comment-thread", "post-comments",
+             "user-comments", "reader-comments", "disqus_thread", "reviews")
+    article = f"<p>{PARAGRAPH * 2}</p><p>{PARAGRAPH * 2}</p>"
+    text = " ".join([PARAGRAPH.replace("&amp;", "&").strip()] * 4)
+    for name in names:
+        for tag, inner in (("div", "div class=item"), ("ol", "li"), ("section", "article"), ("div", "p")):
+            own = "".join(f"<{inner}>{PARAGRAPH * 3}</{inner.split()[0]}>" for _ in range(6))
+            block = f"<{tag} class='{name}'>{own}</{tag}>"
+            for outer in ("article", "main", "div"):
+                if not (outer == "div" and inner == "article"):
+                    assert main_text(page(f"<{outer}>{article}</{outer}>{block}")) == text, (name, tag, outer)
+                    assert main_text(page(f"<{outer}>{article}{block}</{outer}>")) == text, (name, tag, outer)
+
+
+def test_names_that_only_speak_of_comments_hide_nothing():
+    text = " ".join([PARAGRAPH.replace("&amp;", "&").strip()] * 6)
+    for name in ("has-comments", "post comments-open", "commentary", "sports-commentator"):
+        assert main_text(page(f"<div class='{name}'><p>{PARAGRAPH * 6}</p></div><nav>Menu</nav>")) == text

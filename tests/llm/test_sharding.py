@@ -46,3 +46,16 @@ def test_shards_hold_whole_groups(spark, monkeypatch):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert sharding.balanced_shards(df).count() == 0
+
+
+def test_small_partitions_do_not_keep_levels_from_ending(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LAST_ITEMS", 60)
+    setting = "spark.sql.adaptive.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        groups = spark.range(600).selectExpr("id as item", "id % 97 + 1 as bytes").repartition(60)
+        rows = sharding.group_shards(groups, 6).join(groups, "item").groupBy("shard").sum("bytes").collect()
+    finally:
+        spark.conf.unset(setting)
+    sizes = [r[1] for r in rows]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) <= 100

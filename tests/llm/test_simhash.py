@@ -107,3 +107,19 @@ def test_one_document_of_each_component_stays(spark):
     assert kept.columns == df.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 2, 7, 9]
     assert simhash.one_of_each(df.limit(0)).count() == 0
+
+
+def test_survivors_of_repeated_ids_are_chosen_by_row(spark):
+    first, second = "one text about a river", "some other words on hills"
+    for rows in ([(5, first), (5, second), (1, second)], [(5, first), (5, second)], [(None, first), (3, second), (3, first)]):
+        kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(r["text"] for r in kept) == [first, second]
+
+
+def test_components_of_odd_rows(spark):
+    rows = [(5, "same text here", "x"), (None, "same text here", "y"), (5, "quite another one", "x"), (None, None, ""),
+            (4, "same text here", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
+    found = {(r["doc_id"], r["component_id"]) for r in simhash.components(df).collect()}
+    assert found == {(5, 4), (None, 4), (4, 4), (5, 5), (None, None)}
+    assert simhash.components(df.limit(0)).collect() == []

@@ -24,42 +24,57 @@ LEFT = 0.02
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors in segments of falling impact."""
+    """Postings of a block of integer vectors in segments of falling impact.
+
+    A segment lists for each dimension which vectors have an impact of its size there, and the impacts.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
-        impact = np.abs(self.vectors)
+        self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
+        values = self.vectors.astype(np.float64)
+        impact = np.abs(values)
         top = max(1.0, impact.max(initial=0))
+        self.largest, self.length = top, np.sqrt((values ** 2).sum(1))
         level = np.ceil(impact * SEGMENTS / top).astype(np.int8)
         self.segments, self.missing = [], []
         for k in range(SEGMENTS, 0, -1):
-            held = level == k
-            if held.any():
-                self.segments.append(np.where(held, self.vectors, 0))
-                self.missing.append(np.sqrt((np.where(level < k, self.vectors, 0) ** 2).sum(1)))
+            dimension, row = np.nonzero((level == k).T)
+            if len(row):
+                cuts = np.flatnonzero(np.diff(dimension)) + 1
+                self.segments.append([(d[0], r, values[r, d[0]]) for d, r in
+                                      zip(np.split(dimension, cuts), np.split(row, cuts))])
+                self.missing.append(np.sqrt((np.where(level < k, values, 0) ** 2).sum(1)))
+
+    def exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products in whole numbers, of any size."""
+        if self.largest * max(1.0, np.abs(query.astype(np.float64)).max(initial=0)) * len(query) < 2 ** 62:
+            return self.vectors[rows] @ query
+        return self.vectors[rows].astype(object) @ query.astype(object)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's best ``k`` other vectors: query ids, vector ids and scores; ties go to smaller ids."""
-        queries = queries.astype(np.float64)
-        length = np.sqrt((queries ** 2).sum(1))
+        asked = queries.astype(np.float64)
+        length = np.sqrt((asked ** 2).sum(1))
         wanted = min(k + 1, len(self.ids))  # the query itself may be among them
-        scores = np.zeros((len(queries), len(self.ids)))
-        possible = np.ones(scores.shape, bool)
+        scores = np.zeros((len(self.ids), len(queries)))
+        possible = np.ones(scores.shape[::-1], bool)
+        rounding = np.outer(length, self.length) * 1e-12
         for segment, missing in zip(self.segments, self.missing):
-            scores += queries @ segment.T
-            slack = np.outer(length, missing) * (1 + 1e-9)
-            proven = np.partition(scores - slack, len(self.ids) - wanted, axis=1)[:, len(self.ids) - wanted]
-            possible = scores + slack >= proven[:, None]
+            for dimension, rows, impacts in segment:
+                scores[rows] += impacts[:, None] * asked[:, dimension]
+            slack = np.outer(length, missing) * (1 + 1e-9) + rounding
+            proven = np.partition(scores.T - slack, len(self.ids) - wanted, axis=1)[:, len(self.ids) - wanted]
+            possible = scores.T + slack >= proven[:, None]
             if possible.mean() <= LEFT:
                 break
         out: list[tuple[np.ndarray, np.ndarray]] = []
         for q, row in enumerate(possible):
             near = np.flatnonzero(row)
             near = near[self.ids[near] != query_ids[q]]
-            exact = self.vectors[near] @ queries[q]
-            best = np.lexsort((self.ids[near], -exact))[:k]
-            out.append((self.ids[near[best]], exact[best].astype(np.int64)))
+            found = self.exact(near, queries[q])
+            best = np.argsort(-found, kind="stable")[:k]  # ids ascend already
+            out.append((self.ids[near[best]], found[best]))
         return (np.repeat(query_ids, [len(x[0]) for x in out]), np.concatenate([x[0] for x in out]),
                 np.concatenate([x[1] for x in out]))
 
@@ -68,10 +83,10 @@ def integer_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int) ->
     """``vec_id, parts``: components times ``scale``, rounded down.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, are left out.  Of rows that
-    repeat an id the greatest vector counts.  Scaled components must stay below 2**24 for exact scores.
+    repeat an id the greatest vector counts.  Scaled components beyond 64 bits count as the largest.
     """
     usable = F.forall(F.col(vector_col), lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    parts = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    parts = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale))
     return (df.filter(F.col(id_col).isNotNull() & F.coalesce(usable, F.lit(False)))
             .select(F.col(id_col).cast("bigint").alias("vec_id"), parts.alias("parts"))
             .groupBy("vec_id").agg(F.max("parts").alias("parts")))
@@ -82,7 +97,7 @@ def _matrix(parts: pa.ChunkedArray, width: int) -> np.ndarray:
     rows = parts.combine_chunks()
     rows = pa.concat_arrays(rows.chunks) if isinstance(rows, pa.ChunkedArray) else rows
     sizes = rows.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(sizes), width), np.int32)
+    out = np.zeros((len(sizes), width), np.int64)
     out[np.arange(width) < sizes[:, None]] = rows.flatten().to_numpy(zero_copy_only=False)
     return out
 
@@ -92,7 +107,7 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
     """``query_id, rank, vec_id, score`` of each query's ``k`` highest integer inner products with other rows.
 
     ``is_query`` is a condition on ``vec_id``.  Queries meet the index block by block; every meeting is one bounded
-    task that returns at most ``k`` rows a query.  Vectors of unequal length count as filled up with zeros.
+    task that returns at most ``k`` rows a query.  Scores beyond 64 bits are ranked whole and returned as the largest.  Vectors of unequal length count as filled up with zeros.
     """
     vectors = integer_vectors(df, id_col, vector_col, scale)
     queries = vectors.filter(is_query)
@@ -115,11 +130,15 @@ def top_k(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
             own = ImpactIndex(rows["vec_id"].to_numpy(), _matrix(rows["parts"], width))
             ids, vectors = wanted["vec_id"].to_numpy(), _matrix(wanted["parts"], width)
             found = [own.search(ids[i:i + HELD], vectors[i:i + HELD], k) for i in range(0, len(ids), HELD)]
-        columns = [np.concatenate([x[c] for x in found]) if found else np.zeros(0, np.int64) for c in range(3)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+        ids, others, scores = [np.concatenate([x[c] for x in found]) if found else np.zeros(0, np.int64) for c in range(3)]
+        # Scores may exceed 64 bits: the upper part, then the lower 62 bits, put them in order.
+        parts = (scores >> 62).astype(np.int64), (scores & 2 ** 62 - 1).astype(np.int64)
+        return pa.table({"query_id": ids, "vec_id": others, "upper": parts[0], "lower": parts[1]})
 
     met = index.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(
-        meet, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        meet, "query_id long, vec_id long, upper long, lower long")
+    best = Window.partitionBy("query_id").orderBy(F.desc("upper"), F.desc("lower"), "vec_id")
+    score = (F.when(F.col("upper") > 1, F.lit(2 ** 63 - 1)).when(F.col("upper") < -2, F.lit(-2 ** 63))
+             .otherwise(F.shiftleft("upper", 62).bitwiseOR(F.col("lower"))))
     return met.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+        "query_id", "rank", "vec_id", score.alias("score"))

@@ -26,6 +26,8 @@ EVIDENCE_WORDS = 8
 STEPS = 12
 #: Share added to every domain's share of every bucket.
 UNSEEN = 1e-5
+#: Score of every word for a domain without labelled documents.
+UNLABELLED = -1000.0
 
 
 def _bucket(word: Column) -> Column:
@@ -55,10 +57,11 @@ def word_scores(labelled: DataFrame, domains: list[str]) -> DataFrame:
     totals = counts.agg(*[F.sum(f"c{i}").alias(f"t{i}") for i in range(len(domains))]).first()
     every = labelled.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     # Shares, not counts, are smoothed: a domain with few labelled texts is neither favoured nor set back.
-    seen = [F.coalesce(f"c{i}", F.lit(0)) / totals[f"t{i}"] if totals[f"t{i}"] else F.lit(1 / BUCKETS)
-            for i in range(len(domains))]
-    return every.join(counts, "bucket", "left").select(
-        "bucket", *[F.log(x + UNSEEN).alias(f"s{i}") for i, x in enumerate(seen)])
+    # Without any labels all domains are alike; a domain that alone has none gets no documents.
+    labelled_any = any(totals)
+    own = [F.log(F.coalesce(f"c{i}", F.lit(0)) / totals[f"t{i}"] + UNSEEN) if totals[f"t{i}"]
+           else F.lit(UNLABELLED if labelled_any else 0.0) for i in range(len(domains))]
+    return every.join(counts, "bucket", "left").select("bucket", *[x.alias(f"s{i}") for i, x in enumerate(own)])
 
 
 def posteriors(documents: DataFrame, scores: DataFrame, domains: list[str]) -> DataFrame:
@@ -88,16 +91,17 @@ def posteriors(documents: DataFrame, scores: DataFrame, domains: list[str]) -> D
                        F.array(*[F.col(n) / total for n in names]).alias("p"))
 
 
-def rate_of(steps: list[list[float]], least: float, most: float) -> Column:
+def rate_of(steps: list[list[float]], least: float, most: float | None) -> Column:
     """A document's rate after ``steps``: each moves it along its posterior and back into the allowed range."""
     rate = F.lit(1.0)
     for step in steps:
         move = sum((F.get("p", F.lit(i)) * F.lit(x) for i, x in enumerate(step)), F.lit(0.0))
-        rate = F.least(F.greatest(rate - move, F.lit(least)), F.lit(most))
+        rate = F.greatest(rate - move, F.lit(least))
+        rate = rate if most is None else F.least(rate, F.lit(most))
     return rate
 
 
-def fitted_steps(members: DataFrame, shares: list[float], least: float, most: float) -> list[list[float]]:
+def fitted_steps(members: DataFrame, shares: list[float], least: float, most: float | None) -> list[list[float]]:
     """Steps of projected gradient descent towards ``shares`` of the tokens that ``members`` hold.
 
     Minimises the sum over domains of (expected tokens - target)^2 / tokens at rate one.  Documents are scaled by their
@@ -130,11 +134,13 @@ def fitted_steps(members: DataFrame, shares: list[float], least: float, most: fl
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
-                 most: float = 8.0) -> DataFrame:
+                 most: float | None = None) -> DataFrame:
     """``doc_id, text_key, n_tokens, p, rate`` for each id and text of ``documents``.
 
     ``targets`` gives each domain's share of expected tokens; the whole stays as large as ``documents``, or grows as
-    far as ``least`` makes it necessary; only ``most`` can keep a domain below its share.  Null and empty texts have no tokens; their rate follows from an even
+    far as ``least`` makes it necessary.  A caller's highest rate ``most`` can keep a domain below its share, and
+    one without labelled documents has none;
+    :func:`reached_shares` tells what came of it.  Null and empty texts have no tokens; their rate follows from an even
     posterior.  ``text_key`` is the text's 64-bit hash, so rows that repeat an id keep rates of their own.
     """
     domains = sorted(targets)
@@ -148,6 +154,16 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str
                           rate_of(steps, least, most).alias("rate"))
 
 
+def reached_shares(rates: DataFrame, targets: Mapping[str, float]) -> DataFrame:
+    """``domain, target, share``: the share of expected tokens that each domain has by ``rates``."""
+    domains = sorted(targets)
+    whole = F.sum(F.col("n_tokens") * F.col("rate"))
+    own = [F.struct(F.lit(d).alias("domain"), F.lit(targets[d] / sum(targets.values())).alias("target"), F.try_divide(
+        F.sum(F.col("n_tokens") * F.col("rate") * F.get("posterior", F.lit(i))), whole).alias("share"))
+        for i, d in enumerate(domains)]
+    return rates.agg(F.array(*own).alias("all")).select(F.inline("all"))
+
+
 def copies_to_take(rate: Column, *key: str) -> Column:
     """Whole copies for a rate: its fraction decides by a hash of ``key``, so the choice repeats from run to run."""
     chance = F.pmod(F.xxhash64(*key, F.lit("mixing")), F.lit(1 << 20)) / (1 << 20)
@@ -155,7 +171,7 @@ def copies_to_take(rate: Column, *key: str) -> Column:
 
 
 def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0,
-                    most: float = 8.0) -> DataFrame:
+                    most: float | None = None) -> DataFrame:
     """``documents`` with each row taken as often as its rate says, in its own columns."""
     rates = mixing_rates(documents.select("doc_id", "text"), labelled, targets, least, most)
     taken = rates.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),

@@ -40,6 +40,10 @@ MARKED = re.compile(rf"(?:^|[\s_-]){MARKS}(?:$|[\s_-])", re.I)
 NAMED = re.compile(
     rf"(?:^|\s){MARKS}(?:[_-]+(?:{MARKS}|area|bar|block|box|container|inner|items?|links?|list|message|posts?|section|"
     r"widget|wrap|wrapper|\d+))*(?:$|\s)", re.I)
+#: Whole names of blocks of reader comments; unlike others they never surround an article by themselves.
+COMMENTS = re.compile(
+    r"(?:^|\s)(?!(?:has|no|with|without|show|hide|allow|can)[_-])[\w-]*(?:comment(?!ar|at)|disqus|replies|reviews)"
+    r"(?![\w-]*[_-](?:open|closed|enabled|disabled|on|off)(?:$|\s))[\w-]*(?:$|\s)", re.I)
 #: Elements of running text.
 FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 #: Unlinked characters from which any other element counts as running text.
@@ -78,10 +82,11 @@ class Tree(HTMLParser):
         plain = tag not in ("article", "main", "h1")
         hidden = plain and any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         out = self.now.skipped or tag in SKIPPED or hidden or (tag == "header" and not self._inside("article"))
-        marked = bool(marks and not out and MARKED.search(marks))
+        comments = bool(marks and not out and COMMENTS.search(marks))
+        marked = comments or bool(marks and not out and MARKED.search(marks))
         hint = 0
-        if plain and not out and (marked or tag == "form"):
-            hint = 2 if marked and NAMED.search(marks) else 1
+        if not out and (comments and tag not in ("main", "h1") or plain and (marked or tag == "form")):
+            hint = 3 if comments else 2 if marked and NAMED.search(marks) else 1
             self.hints.add(hint)
         node = Node(tag, self.now, out, hint)
         if not out and (tag == "main" or tag == "article" and not marked and not self._inside("article")):
@@ -119,6 +124,27 @@ class Tree(HTMLParser):
         self.now.parts.append(data)
 
 
+def leave_out_comments(nodes: list[Node]) -> None:
+    """Skip blocks named as reader comments (hint 3), however long they are, unless the article can only be in them.
+
+    That is so if the page's one article or main element lies inside, or if no other text does not belong to links.
+    """
+    chars, articles = dict.fromkeys(nodes, 0), dict.fromkeys(nodes, 0)
+    for n in reversed(nodes):
+        if not n.skipped and n.tag != "a":
+            chars[n] += sum(len(p.strip()) for p in n.parts if isinstance(p, str))
+            articles[n] += n.tag in ("article", "main") and n.hint != 3
+            if n.parent:
+                chars[n.parent] += chars[n]
+                articles[n.parent] += articles[n]
+    page = nodes[0]
+    for n in nodes:
+        if n.parent and n.parent.skipped:
+            n.skipped = True
+        elif n.hint == 3:
+            n.skipped = not (articles[n] == articles[page] == 1 or chars[n] == chars[page])
+
+
 def leave_out(nodes: list[Node], hint: int) -> None:
     """Skip the nodes with ``hint`` and all inside them, unless they surround the article.
 
@@ -229,7 +255,10 @@ def main_text(html: str) -> str:
     tree.close()
     nodes = tree.nodes
     for hint in sorted(tree.hints, reverse=True):
-        leave_out(nodes, hint)
+        if hint == 3:
+            leave_out_comments(nodes)
+        else:
+            leave_out(nodes, hint)
     weigh(nodes)
     best = max((n for n in nodes if not n.skipped), key=lambda n: (n.total, n.chars))
     path, node = [best], best
@@ -254,7 +283,7 @@ def main_text(html: str) -> str:
 def with_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     """Replace a page's source by ``text``, its whole main text, and ``n_chars``, the text's code points.
 
-    Null and empty pages, and pages of markup only, have an empty text.
+    Null and empty pages, and pages of markup only, have an empty text.  Repeated rows give repeated results.
     """
 
     def start():

@@ -23,6 +23,10 @@ SPREADS = 6.0
 #: Measures with the least spread that counts, so that a uniform source does not reject small deviations.
 LEAST_SPREAD = {"symbols_per_word": 0.05, "duplicate_line_share": 0.1, "repeat_share": 0.04, "word_length": 0.5}
 
+#: Growth of a sketch's buckets from one to the next, and the largest value that counts as zero.
+GROWTH = 1.01
+LEAST_VALUE = 1e-6
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -79,23 +83,46 @@ def _measures() -> dict[str, Column]:
             "word_length": F.col("word_chars") / n}
 
 
+def _bucket(value: Column) -> Column:
+    """Number of the bucket that holds a value: bounds grow by ``GROWTH``, and what is close to zero has one bucket."""
+    return F.when(value > LEAST_VALUE, F.ceil(F.log(value) / F.log(F.lit(GROWTH)))).cast("int")
+
+
+def _quantile(sketch: Column, share: float) -> Column:
+    """A value at most half a bucket from the quantile of a sketch, an array of ``bucket, n`` in order."""
+    total = F.aggregate(sketch, F.lit(0).cast("long"), lambda a, x: a + x["n"])
+    rank = F.floor((total - 1) * F.lit(share))
+    upto = F.aggregate(sketch, F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("int").alias("bucket")),
+                       lambda a, x: F.when(a["seen"] > rank, a).otherwise(
+                           F.struct((a["seen"] + x["n"]).alias("seen"), x["bucket"].alias("bucket"))))
+    middle = 2 / (1 + GROWTH)
+    return F.coalesce(F.pow(F.lit(GROWTH), upto["bucket"]) * middle, F.lit(0.0))
+
+
 def fences(counted: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of every measure, one row per language and source."""
+    """Lowest and highest accepted value of every measure, one row per language and source.
+
+    A sketch counts values by buckets whose width grows with the value.  Sketches merge by adding counts, and the same
+    values always give the same sketch.
+    """
     good = counted.filter(~F.col("base_failed"))
-    own = good.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in LEAST_SPREAD])
-    by_lang = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LEAST_SPREAD])
-    joined = own.alias("o").join(by_lang.alias("a"), F.col("o.lang").eqNullSafe(F.col("a.lang"))).select(
-        "o.*", *[f"a.all_{m}" for m in LEAST_SPREAD])
-    out = []
-    for m, least in LEAST_SPREAD.items():
-        lows, highs = [], []
-        for sketch in (m, f"all_{m}"):
-            low, mid, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.5, 0.75))
-            spread = SPREADS * F.greatest(high - low, F.lit(least))
-            lows.append(mid - spread)
-            highs.append(mid + spread)
-        out += [F.least(*lows).alias(f"low_{m}"), F.greatest(*highs).alias(f"high_{m}")]
-    return joined.select("lang", "source", *out)
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _bucket(F.col(m)).alias("bucket"))
+                                 for m in LEAST_SPREAD])).alias("v")
+    counts = written(good.select("lang", "source", values).groupBy("lang", "source", "v.measure", "v.bucket").agg(
+        F.count(F.lit(1)).alias("n")), "quantile-sketches")
+    bounds = []
+    least = F.create_map(*[F.lit(x) for pair in LEAST_SPREAD.items() for x in pair])
+    merged = counts.groupBy("lang", "measure", "bucket").agg(F.sum("n").alias("n"))
+    for sketches, group in ((counts, ["lang", "source"]), (merged, ["lang"])):
+        q = sketches.groupBy(*group, "measure").agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("s"))
+        q = q.select(*group, "measure", *[_quantile(F.col("s"), x).alias(f"q{i}") for i, x in enumerate((0.25, 0.5, 0.75))])
+        spread = SPREADS * F.greatest(F.col("q2") - F.col("q0"), least[F.col("measure")])
+        bounds.append(q.select(*group, "measure", (F.col("q1") - spread).alias("low"), (F.col("q1") + spread).alias("high")))
+    own, lang = bounds[0].alias("o"), bounds[1].alias("a")
+    joined = own.join(lang, F.col("o.lang").eqNullSafe(F.col("a.lang")) & (F.col("o.measure") == F.col("a.measure")))
+    return written(joined.groupBy("o.lang", "o.source").agg(*[
+        f(F.when(F.col("o.measure") == m, g(f"o.{side}", f"a.{side}"))).alias(f"{side}_{m}")
+        for m in LEAST_SPREAD for side, f, g in (("low", F.min, F.least), ("high", F.max, F.greatest))]), "fences")
 
 
 def judged(documents: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from vitalframe.llm.text_batches import written
 
-#: The last level takes at most about this many items, in one task.
+#: The last level takes at most twice as many items, in one task.
 LAST_ITEMS = 24_000
 #: Most items of one block; blocks below the last level are as small as that level allows, for a finer choice.
 BLOCK_ITEMS = 20_000
@@ -88,8 +88,9 @@ def group_shards(groups: DataFrame, shards: int) -> DataFrame:
     levels = []
     items = groups
     while (n := items.count()) > 2 * LAST_ITEMS:
-        block = min(BLOCK_ITEMS, max(2 * shards, -(-shards * n // LAST_ITEMS)))
-        level = written(_parts_of_blocks(items, shards, block), "differenced")
+        block = min(BLOCK_ITEMS, max(2 * shards, -(-2 * shards * n // (3 * LAST_ITEMS))))
+        # One task a block: more tasks would each return parts of their own, and the items would not get fewer.
+        level = written(_parts_of_blocks(items.repartition(-(-n // block)), shards, 2 * block), "differenced")
         levels.append(level)
         items = level.groupBy("part").agg(F.sum("bytes").alias("bytes")).withColumnRenamed("part", "item")
     last = _parts_of_blocks(items.repartition(1), shards, 3 * LAST_ITEMS)
@@ -133,7 +134,7 @@ def with_slots(df: DataFrame, key: str = "shard") -> DataFrame:
 def balanced_shards(documents: DataFrame, shards: int = 24) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of every row; equal texts share a shard.
 
-    A row's size is its text's UTF-8 bytes and eight more; null texts count as empty.  Shards differ by a small share
+    A row's size is its text's UTF-8 bytes and eight more; null texts count as empty, and a table without rows gives none.  Shards differ by a small share
     of their size, unless one group alone is larger than a shard should be; then the others share the rest evenly.
     """
     text = F.coalesce("text", F.lit(""))

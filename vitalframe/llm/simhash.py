@@ -146,20 +146,24 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.union(star)
 
 
+def rooted_fingerprints(printed: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``print, root`` for every distinct ``print``: fingerprints reachable over close links have one root."""
+    distinct = written(printed.select("print").distinct(), "distinct-fingerprints")
+    roots = component_roots(links(distinct, max_bits)).withColumnRenamed("node", "print")
+    return written(distinct.join(roots, "print", "left").select("print", F.coalesce("root", "print").alias("root")), "roots")
+
+
 def components(documents: DataFrame, words: int = 3, max_bits: int = MAX_BITS, seed: int = 42) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row: hex fingerprint and least id reachable over close links.
 
     Equal texts share a fingerprint and so a component; texts without words share the fingerprint zero.  Rows without
-    an id take part in links; a component of such rows only has a null id.
+    an id take part in links; a component of such rows only has a null id.  Repeated rows give repeated results.
     """
     printed = written(with_fingerprints(documents.select("doc_id", "text"), words, seed), "fingerprints")
-    distinct = written(printed.groupBy("print").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = component_roots(links(distinct, max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print")
-    least = rooted.groupBy("root").agg(F.min("least").alias("least_of_all"))
-    grouped = rooted.join(least, "root").select("print", "least_of_all")
-    ids = distinct.join(grouped, "print", "left").select(
-        "print", F.coalesce("least_of_all", "least").alias("component_id"))
+    rooted = rooted_fingerprints(printed, max_bits)
+    own = printed.groupBy("print").agg(F.min("doc_id").alias("least")).join(rooted, "print")
+    least = own.groupBy("root").agg(F.min("least").alias("component_id"))
+    ids = own.join(least, "root").select("print", "component_id")
     return printed.join(ids, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -167,12 +171,17 @@ def components(documents: DataFrame, words: int = 3, max_bits: int = MAX_BITS, s
 def one_of_each(documents: DataFrame, words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each component the row with the least id stays.
 
-    Of rows that repeat an id one stays.  Rows without an id are compared with each other only, by whole text.
+    Rows are told apart by id and text, so ids may repeat or be missing: of rows with one id that with the least hash of
+    its text stays, and a row without an id only where its component has no other.  Of equal rows one stays.
     """
-    found = components(documents, words, max_bits).filter("doc_id = component_id")
-    stay = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    named = documents.join(stay, "doc_id")
-    once = named.filter("_rows = 1").select(*documents.columns)
-    again = named.filter("_rows > 1").select(*documents.columns).dropDuplicates(["doc_id"])
-    nameless = documents.filter("doc_id is null").dropDuplicates(["text"])
-    return once.union(again).union(nameless)
+    key = F.xxhash64("text")
+    printed = written(with_fingerprints(documents.select("doc_id", "text", key.alias("_key")), words), "fingerprints")
+    rooted = rooted_fingerprints(printed, max_bits)
+    rows = printed.groupBy("print", "doc_id", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_key", "_rows")).alias("s")
+    # Each fingerprint settles its own rows first, so that one with many rows moves on as one.
+    best = rows.groupBy("print").agg(first).join(rooted, "print").groupBy("root").agg(F.min("s").alias("s"))
+    stay = best.select(F.col("s.doc_id").alias("_id"), "s._key", "s._rows")
+    found = documents.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")))
+    again = found.filter("_rows > 1").select(*documents.columns).dropDuplicates(["doc_id", "text"])
+    return found.filter("_rows = 1").select(*documents.columns).union(again)

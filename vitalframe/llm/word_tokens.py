@@ -56,7 +56,8 @@ class WordTokens(dict):
         ids = self.older.get(word)
         if ids is None:
             text = word.decode()
-            found = [text] if DOTTED_I in text else PIECES.findall(text.lower() if text.isascii() else text)
+            # Characters newer than the tokenizer's tables are no letters to it; such words go to it whole.
+            found = [text] if DOTTED_I in text or not text.isprintable() else PIECES.findall(text.lower() if text.isascii() else text)
             for piece in found:
                 if piece not in self.pieces:
                     self.pieces[piece] = self._ids(piece)
