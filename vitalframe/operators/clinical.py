@@ -90,15 +90,17 @@ def infer_cause(df: DataFrame) -> DataFrame:
     mixed = fam & (smoker | obese) & (metab_bad | bp_bad)
     cause = (F.when(genetic, "genetic").when(behavioural, "behavioural").when(mixed, "mixed")
              .otherwise("undetermined"))
-    reason = (F.when(genetic, "metabolic risk at a healthy weight without smoking, with family history")
-              .when(behavioural, "smoking or obesity with raised blood pressure and LDL, no family history")
-              .when(mixed, "family history together with smoking or obesity and metabolic or pressure findings")
-              .otherwise("no rule matched the available inputs"))
-    action = (F.when(genetic, "regular screening and early medical consultation")
-              .when(behavioural, "lifestyle change: quit smoking, weight control, exercise and diet")
-              .when(mixed, "lifestyle change together with medical follow-up")
-              .otherwise("keep recording measurements"))
-    return df.select("id", cause.alias("cause"), reason.alias("reason"), action.alias("action"))
+    # What was found, and the next step that each finding asks for.
+    findings = [(fam, "family history", "ask which relatives"), (smoker, "smoking", "offer a quit plan"),
+                (obese, "BMI from 25", "weigh monthly"), (t(fbs_j == "risk"), "glucose from 126", "repeat the glucose test"),
+                (ldl_bad, "LDL from 130", "repeat the lipid test"), (bp_bad, "pressure from 120/80", "log pressure at home")]
+
+    def joined(place: int, otherwise: str):
+        return F.coalesce(F.nullif(F.concat_ws(", ", *[F.when(f[0], f[place]) for f in findings]), F.lit("")),
+                          F.lit(otherwise))
+
+    return df.select("id", cause.alias("cause"), joined(1, "nothing found").alias("reason"),
+                     joined(2, "next checkup as planned").alias("action"))
 
 
 def severity_score(panel: DataFrame) -> DataFrame:

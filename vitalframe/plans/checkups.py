@@ -26,6 +26,16 @@ def overall_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     return clinical.overall_grade(checkups, users)
 
 
+def infer_cause_from_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likely cause type of each checkup, with the smoking code and family history answered at it.
+
+    An answer is unknown where none was given, a smoking code of 9 included.
+    """
+    answers = read_table(spark, base_dir, "checkup_answers").select(
+        F.col("checkup_id").alias("id"), F.when(F.col("smoking") != 9, F.col("smoking")).alias("smoking"), "family_history")
+    return clinical.infer_cause(read_table(spark, base_dir, "checkups").join(answers, "id", "left"))
+
+
 def metabolic_syndrome(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metabolic-syndrome criteria per checkup."""
     users, checkups = _uc(spark, base_dir)
@@ -59,23 +69,13 @@ def member_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_group_members(spark: SparkSession, base_dir: str, metric: str | None = None) -> DataFrame:
     """Members of each risk group (or of ``metric`` only), highest value first."""
     users, checkups = _uc(spark, base_dir)
-    metrics = [metric] if metric else list(members.RISK_GROUP_METRICS)
-    out = None
-    for m in metrics:
-        part = members.risk_group_members(checkups, users, m)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return members.risk_group_members(checkups, users, [metric] if metric else None)
 
 
 def risk_group_trend(spark: SparkSession, base_dir: str, metric: str | None = None) -> DataFrame:
     """Per-quarter mean of the group metric over each risk group's whole history."""
     users, checkups = _uc(spark, base_dir)
-    metrics = [metric] if metric else list(members.RISK_GROUP_METRICS)
-    out = None
-    for m in metrics:
-        part = members.risk_group_trend(checkups, users, m)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return members.risk_group_trend(checkups, users, [metric] if metric else None)
 
 
 def resolve_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,3 +305,30 @@ SELECT * FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY
 """
 
 TAG_CHECKUP_MEMOS_SQL = f"SELECT id, user_id, {sql_tag_expr('memo', CHECKUP_TAGS)} AS tag FROM checkups"
+
+
+ANSWERED_INPUTS_SQL = """SELECT c.*, nullif(a.smoking, 9) AS smoking, a.family_history
+  FROM checkups c LEFT JOIN checkup_answers a ON a.checkup_id = c.id"""
+
+INFER_CAUSE_FROM_ANSWERS_SQL = f"""
+WITH inputs AS ({ANSWERED_INPUTS_SQL}),
+t AS (
+  SELECT id, coalesce(smoking = 2, false) AS smoker, coalesce(family_history = 1, false) AS family,
+    coalesce(fbs >= 126, false) AS sugar, coalesce(ldl >= 130, false) AS ldl_raised,
+    coalesce(ldl >= 160, false) AS ldl_risk, coalesce(bmi >= 25, false) AS obese,
+    systolic IS NOT NULL AND diastolic IS NOT NULL AND (systolic >= 120 OR diastolic >= 80) AS pressure,
+    coalesce(bmi >= 18.5 AND bmi < 23, false) AS bmi_ok
+  FROM inputs)
+SELECT id, CASE WHEN bmi_ok AND NOT smoker AND (sugar OR ldl_risk) AND family THEN 'genetic'
+    WHEN NOT family AND (smoker OR obese) AND pressure AND ldl_raised THEN 'behavioural'
+    WHEN family AND (smoker OR obese) AND (sugar OR ldl_risk OR pressure) THEN 'mixed' ELSE 'undetermined' END AS cause,
+  coalesce(nullif(concat_ws(', ', CASE WHEN family THEN 'family history' END, CASE WHEN smoker THEN 'smoking' END,
+    CASE WHEN obese THEN 'BMI from 25' END, CASE WHEN sugar THEN 'glucose from 126' END,
+    CASE WHEN ldl_raised THEN 'LDL from 130' END, CASE WHEN pressure THEN 'pressure from 120/80' END), ''),
+    'nothing found') AS reason,
+  coalesce(nullif(concat_ws(', ', CASE WHEN family THEN 'ask which relatives' END, CASE WHEN smoker THEN 'offer a quit plan' END,
+    CASE WHEN obese THEN 'weigh monthly' END, CASE WHEN sugar THEN 'repeat the glucose test' END,
+    CASE WHEN ldl_raised THEN 'repeat the lipid test' END, CASE WHEN pressure THEN 'log pressure at home' END), ''),
+    'next checkup as planned') AS action
+FROM t
+"""

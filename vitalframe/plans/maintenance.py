@@ -49,7 +49,8 @@ def load_cohort_members(spark: SparkSession, base_dir: str, n: int | None = None
     users = maintain.load_cohort_members(read_panel(spark, base_dir), n)
     path = _write_all(spark, {"users": users}, "cohort-users", out_dir)
     written = spark.read.parquet(f"{path}/users")
-    summary = reports.load_audit(written, read_table(spark, base_dir, "checkups")).first().asDict()
+    loaded = maintain.load_cohort_checkups(read_panel(spark, base_dir), n)
+    summary = reports.load_audit(written, loaded).first().asDict()
     print("Loaded: " + ", ".join(f"{k} {v}" for k, v in summary.items()))
     return written
 
