@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitalframe.operators import records as R
 from vitalframe.operators.ordering import cumulative_sums, global_rank
+from vitalframe.session import checkpoint_root
 from vitalframe.sources.schemas import RECORD_INPUTS
 
 RECORD_OPS = ("insert", "update", "delete")
@@ -65,7 +66,10 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int |
     alive = F.col("_del_seq").isNull() | (F.col("seq") < F.col("_del_seq"))
     accepted_delete = (F.col("op") == "delete") & F.col("_matched") & (F.col("seq") == F.col("_del_seq"))
     accepted_update = (F.col("op") == "update") & F.col("_matched") & alive & valid_inputs
-    targets = targets.withColumn("_accepted", accepted_delete | accepted_update)
+    # Snapshot, rejects and audit all follow from the resolved changes, which are therefore kept.
+    checkpoint_root(snapshot.sparkSession)
+    targets = targets.withColumns({"_accepted": accepted_delete | accepted_update, "_alive": alive}).checkpoint()
+    first_del = targets.filter((F.col("op") == "delete") & F.col("_accepted")).select("record_id")
 
     last_upd = (targets.filter((F.col("op") == "update") & F.col("_accepted")).groupBy("record_id")
                 .agg(F.max_by(F.struct(*RECORD_INPUTS), F.col("seq")).alias("_u")))
@@ -89,7 +93,7 @@ def apply_record_changes(snapshot: DataFrame, changes: DataFrame, base_id: int |
               .when(F.col("op") == "insert", F.when(~valid_inputs, "invalid_inputs"))
               .when(~F.col("_matched"), "no_matching_record")
               .when((F.col("op") == "delete") & ~F.col("_accepted"), "already_deleted")
-              .when((F.col("op") == "update") & ~alive, "already_deleted")
+              .when((F.col("op") == "update") & ~F.col("_alive"), "already_deleted")
               .when((F.col("op") == "update") & ~valid_inputs, "invalid_inputs"))
     bad_ops = ch.filter(~F.coalesce(op_ok, F.lit(False))).select(
         "seq", "op", "record_id", "user_id", F.lit("unknown_op").alias("reason"))

@@ -12,7 +12,7 @@ only requests that touch privileged accounts interact:
   (with the states of P) are brought to the driver.
 * Every other request targets an ordinary account; its outcome depends only on
   static checks and on its actor's state at that seq, which is an as-of lookup
-  into the (small, broadcast) state timeline of P.  These run as plain joins
+  into the state timeline of P.  These run as plain joins
   and aggregations however many there are.
 """
 
@@ -26,8 +26,6 @@ STATUSES = ("active", "dormant", "withdrawn")
 ROLES = ("user", "admin", "superadmin")
 ADMIN_ROLES = ("admin", "superadmin")
 AUDIT_ACTIONS = {"set_status": "change_status", "set_role": "change_role", "withdraw": "withdraw_user"}
-# Privileged accounts are shipped to every task only up to this many; beyond it the joins shuffle instead.
-MAX_BROADCAST_PRIVILEGED = 100_000
 
 
 def _required_roles(kind: str) -> tuple:
@@ -100,10 +98,7 @@ def apply_member_changes(users: DataFrame, requests: DataFrame) -> dict[str, Dat
     p_ids = set(states)
     p_df = spark.createDataFrame([(i,) for i in p_ids], "id bigint")
 
-    def small(df):
-        return F.broadcast(df) if len(p_ids) <= MAX_BROADCAST_PRIVILEGED else df
-
-    p_requests = req.join(small(p_df.withColumnRenamed("id", "target_id")), "target_id", "left_semi")
+    p_requests = req.join(p_df.withColumnRenamed("id", "target_id"), "target_id", "left_semi")
     # Existence of the actors and targets these requests name (a bounded id list).
     named = p_requests.select(F.col("actor_id").alias("id")).unionByName(
         p_requests.select(F.col("target_id").alias("id"))).distinct()
@@ -115,14 +110,14 @@ def apply_member_changes(users: DataFrame, requests: DataFrame) -> dict[str, Dat
     initial = [(i, -(1 << 62), s["status"], s["role"]) for i, s in start.items()]
     tl = spark.createDataFrame(initial + timeline, "id bigint, tseq bigint, t_status string, t_role string")
 
-    ordinary = req.join(small(p_df.withColumnRenamed("id", "target_id")), "target_id", "left_anti")
+    ordinary = req.join(p_df.withColumnRenamed("id", "target_id"), "target_id", "left_anti")
     ids = users.select(F.col("id").alias("_uid"))
     o = (ordinary.join(ids.withColumnRenamed("_uid", "actor_id").withColumn("_actor_known", F.lit(True)),
                        "actor_id", "left")
          .join(ids.withColumnRenamed("_uid", "target_id").withColumn("_target_known", F.lit(True)), "target_id",
                "left"))
-    asof = (o.select("seq", "actor_id").join(small(tl), (F.col("actor_id") == F.col("id"))
-                                             & (F.col("tseq") < F.col("seq")), "inner")
+    asof = (o.select("seq", "actor_id").join(
+        tl, (F.col("actor_id") == F.col("id")) & (F.col("tseq") < F.col("seq")))
             .groupBy("seq").agg(F.max_by(F.struct("t_status", "t_role"), "tseq").alias("_a")))
     o = o.join(asof, "seq", "left")
     need = F.when(F.col("kind") == "set_status", F.array(F.lit("admin"), F.lit("superadmin"))).otherwise(
