@@ -19,6 +19,8 @@ BLOCK_ROWS = 8192
 QUERY_ROWS = 8192
 #: Queries whose scores are held at once.
 HELD = 256
+#: Segments that hold more than this share of all components are kept as a matrix, which adds up faster than lists.
+DENSE = 0.08
 #: Share of a block that may be left when exact scoring takes over.
 LEFT = 0.02
 
@@ -26,20 +28,26 @@ LEFT = 0.02
 class ImpactIndex:
     """Postings of a block of integer vectors in segments of falling impact.
 
-    A segment lists for each dimension which vectors have an impact of its size there, and the impacts.
+    A segment lists for each dimension which vectors have an impact of its size there, and the impacts.  Where most
+    vectors would be listed, as among small impacts, it is a matrix instead.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
-        values = self.vectors.astype(np.float64)
+        self.values = values = self.vectors.astype(np.float64)
         impact = np.abs(values)
         top = max(1.0, impact.max(initial=0))
         self.largest, self.length = top, np.sqrt((values ** 2).sum(1))
         level = np.ceil(impact * SEGMENTS / top).astype(np.int8)
         self.segments, self.missing = [], []
         for k in range(SEGMENTS, 0, -1):
-            dimension, row = np.nonzero((level == k).T)
+            held = level == k
+            if held.mean() > DENSE:
+                self.segments.append(np.where(held, values, 0))
+                self.missing.append(np.sqrt((np.where(level < k, values, 0) ** 2).sum(1)))
+                continue
+            dimension, row = np.nonzero(held.T)
             if len(row):
                 cuts = np.flatnonzero(np.diff(dimension)) + 1
                 self.segments.append([(d[0], r, values[r, d[0]]) for d, r in
@@ -48,7 +56,10 @@ class ImpactIndex:
 
     def exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Inner products in whole numbers, of any size."""
-        if self.largest * max(1.0, np.abs(query.astype(np.float64)).max(initial=0)) * len(query) < 2 ** 62:
+        bound = self.largest * max(1.0, np.abs(query.astype(np.float64)).max(initial=0)) * len(query)
+        if bound < 2 ** 53:  # doubles are exact so far
+            return (self.values[rows] @ query.astype(np.float64)).astype(np.int64)
+        if bound < 2 ** 62:
             return self.vectors[rows] @ query
         return self.vectors[rows].astype(object) @ query.astype(object)
 
@@ -57,15 +68,22 @@ class ImpactIndex:
         asked = queries.astype(np.float64)
         length = np.sqrt((asked ** 2).sum(1))
         wanted = min(k + 1, len(self.ids))  # the query itself may be among them
-        scores = np.zeros((len(self.ids), len(queries)))
-        possible = np.ones(scores.shape[::-1], bool)
+        scores = np.zeros((len(queries), len(self.ids)))
+        possible = np.ones(scores.shape, bool)
         rounding = np.outer(length, self.length) * 1e-12
         for segment, missing in zip(self.segments, self.missing):
-            for dimension, rows, impacts in segment:
-                scores[rows] += impacts[:, None] * asked[:, dimension]
+            if isinstance(segment, np.ndarray):
+                scores += asked @ segment.T
+            else:
+                listed = np.zeros(scores.shape[::-1])  # vectors as rows: a posting adds to one run of memory
+                for dimension, rows, impacts in segment:
+                    listed[rows] += impacts[:, None] * asked[:, dimension]
+                scores += listed.T
+            if (2 * missing.min() * length > np.ptp(scores, 1)).all():
+                continue  # bounds this wide cannot rule out anything yet
             slack = np.outer(length, missing) * (1 + 1e-9) + rounding
-            proven = np.partition(scores.T - slack, len(self.ids) - wanted, axis=1)[:, len(self.ids) - wanted]
-            possible = scores.T + slack >= proven[:, None]
+            proven = np.partition(scores - slack, len(self.ids) - wanted, axis=1)[:, len(self.ids) - wanted]
+            possible = scores + slack >= proven[:, None]
             if possible.mean() <= LEFT:
                 break
         out: list[tuple[np.ndarray, np.ndarray]] = []
