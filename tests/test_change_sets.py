@@ -1,12 +1,13 @@
 """Change-set jobs against straightforward sequential replays written in plain Python."""
 
 import datetime as dt
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitalframe.operators import maintain, records
+from vitalframe.operators import maintain, member_changes, records
 from vitalframe.operators.member_changes import apply_member_changes
 from vitalframe.sources.tables import read_table
 
@@ -156,3 +157,24 @@ def test_member_changes_guards(spark):
     reasons = {r["seq"]: r["reason"] for r in out["rejected"].collect()}
     assert reasons == {1: "self_change", 2: "self_change", 3: "actor_not_authorized", 6: "actor_not_authorized",
                        7: "bad_value"}
+
+
+def test_member_changes_settle_long_chains(spark, monkeypatch):
+    # Made-up accounts that promote, demote and suspend each other at random; small blocks carry states across many.
+    monkeypatch.setattr(member_changes, "BLOCK", 16)
+    rng = random.Random(5)
+    users = [(i, f"m{i}", "superadmin" if i < 3 else "admin" if i < 5 else "user", "active") for i in range(9)]
+    values = {"set_status": ["active", "dormant", "withdrawn", None], "set_role": ["user", "admin", "superadmin", "root"],
+              "withdraw": [None]}
+    requests = []
+    for seq in range(240):
+        kind = rng.choice(["set_status", "set_status", "set_role", "set_role", "set_role", "withdraw"])
+        requests.append((seq, kind, rng.choice([0, 1, 2, 3, 4, 5, 6, 99, None]), rng.choice([0, 1, 2, 3, 4, 5, 6, 7, 8, 99, None]),
+                         rng.choice(values[kind])))
+    users = spark.createDataFrame(users, "id bigint, username string, role string, status string")
+    requests = spark.createDataFrame(requests, "seq bigint, kind string, actor_id bigint, target_id bigint, value string")
+    requests = requests.withColumn("requested_at", F.lit(None).cast("timestamp_ntz"))
+    out = apply_member_changes(users, requests.union(requests.limit(5)))
+    got = {r["id"]: (r["status"], r["role"]) for r in out["snapshot"].collect()}
+    assert got == _replay_members(users.collect(), requests.collect())
+    assert out["audit"].count() + out["rejected"].count() == 240
