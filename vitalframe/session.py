@@ -89,6 +89,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def kept_dir(spark: SparkSession, label: str, table: str) -> str:
     """Folder under the checkpoint root for what was learned from ``table`` as it is now.
 

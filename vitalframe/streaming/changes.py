@@ -1,74 +1,68 @@
 """Structured Streaming merge of the record change feed into the records table.
 
-Every micro-batch appends its changes to a change log (one folder per batch id,
-overwritten on replay), then recomputes only the record ids the batch touches
-from the base snapshot and every logged change of those ids.  Because each id's
-outcome depends only on its own changes in seq order, late or out-of-order
-arrivals and redelivered copies are resolved exactly as the batch merge does.
-Each result is written as a new table version ``v=<batch id>``; the newest
-complete version is the table.
+Records and changes lie in buckets by record id.  Every micro-batch appends its changes to a change log (one folder per
+batch id, overwritten on replay) and settles anew the buckets it touches, from their first records and all their logged
+changes.  Because each id's outcome depends only on its own changes in seq order, late or out-of-order arrivals and
+redelivered copies are resolved exactly as the batch merge does.  Each batch makes a new version of the table, in which
+all other buckets stay the files they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from vitalframe.operators import maintain
-from vitalframe.session import list_children, path_exists
 from vitalframe.sources.schemas import RECORD_CHANGES
+from vitalframe.sources.versions import VersionedTable, bucket_of
 
-
-def _versions(spark: SparkSession, out_dir: str) -> list[int]:
-    """Complete table versions (both outputs committed) under ``out_dir``."""
-    out = []
-    for name in list_children(spark, f"{out_dir}/table"):
-        if name.startswith("v=") and path_exists(spark, f"{out_dir}/table/{name}/records/_SUCCESS") \
-                and path_exists(spark, f"{out_dir}/table/{name}/rejected/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, out_dir: str, below: int | None = None) -> int | None:
-    vs = [v for v in _versions(spark, out_dir) if below is None or v < below]
-    return vs[-1] if vs else None
+#: Records that a bucket starts with, on average.
+BUCKET_ROWS = 1_000_000
+FEWEST_BUCKETS = 16
 
 
 def start_change_merge(spark: SparkSession, base_snapshot_path: str, source_dir: str, out_dir: str,
                        checkpoint: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
-    """Start the merge stream over ``source_dir``; returns the ``StreamingQuery``."""
-    base = spark.read.parquet(base_snapshot_path)
-    base_id = base.agg(F.max("id")).first()[0] or 0
+                       available_now: bool = True, buckets: int | None = None):
+    """Start the merge stream over ``source_dir``; returns the ``StreamingQuery``.
+
+    The first start copies the records at ``base_snapshot_path`` into ``buckets`` (by default as many as their number
+    asks for); later ones go on with that copy.
+    """
+    table = VersionedTable(spark, f"{out_dir}/table")
+    if not table.versions():
+        base = spark.read.parquet(base_snapshot_path)
+        buckets = buckets or max(FEWEST_BUCKETS, -(-base.count() // BUCKET_ROWS))
+        table.write(0, {"records": base.withColumn("bucket", bucket_of(F.col("id"), buckets))}, buckets)
+    buckets = table.described(0)["buckets"]
+    base_id = table.read("records", 0).agg(F.max("id")).first()[0] or 0
     reader = spark.readStream.schema(RECORD_CHANGES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(source_dir)
+    # Changes without a record are spread by their own number.
+    record = F.when(F.col("op") == "insert", F.col("seq") + F.lit(base_id)).otherwise(F.coalesce("record_id", "seq"))
+
+    logged = StructType([*RECORD_CHANGES.fields, StructField("batch", LongType()), StructField("bucket", IntegerType())])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changelog/batch={batch_id}")
-        log = spark.read.schema(RECORD_CHANGES).parquet(f"{out_dir}/changelog").dropDuplicates(["seq"])
-        new = spark.read.schema(RECORD_CHANGES).parquet(f"{out_dir}/changelog/batch={batch_id}")
-        key = F.when(F.col("op") == "insert", F.col("seq") + F.lit(base_id)).otherwise(F.col("record_id"))
-        touched = new.select(key.alias("id")).filter(F.col("id").isNotNull()).distinct()
-        log_touched = log.withColumn("_key", key).join(touched.withColumnRenamed("id", "_key"), "_key",
-                                                         "left_semi").drop("_key")
-        prev = latest_version(spark, out_dir, below=batch_id)
-        if prev is None:
-            current, cur_rej = base, None
-        else:
-            current = spark.read.parquet(f"{out_dir}/table/v={prev}/records")
-            cur_rej = spark.read.parquet(f"{out_dir}/table/v={prev}/rejected")
-        base_part = base.join(touched, "id", "left_semi")
-        res = maintain.apply_record_changes(base_part, log_touched, base_id=base_id)
-        table = current.join(touched, "id", "left_anti").unionByName(res["snapshot"])
-        seqs = log_touched.select("seq").distinct()
-        rejected = res["rejected"] if cur_rej is None else cur_rej.join(seqs, "seq", "left_anti").unionByName(
-            res["rejected"])
-        table.write.mode("overwrite").parquet(f"{out_dir}/table/v={batch_id}/records")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/table/v={batch_id}/rejected")
+        version = batch_id + 1
+        if version in table.versions():
+            return
+        batch.withColumn("bucket", bucket_of(record, buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out_dir}/changelog/batch={batch_id}")
+        log = spark.read.schema(logged).parquet(f"{out_dir}/changelog")
+        touched = [r[0] for r in log.filter(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+        if not touched:
+            return
+        settled = maintain.apply_record_changes(table.read("records", 0, touched),
+                                                log.filter(F.col("bucket").isin(touched)).drop("batch", "bucket"), base_id)
+        table.write(version, {"records": settled["snapshot"].withColumn("bucket", bucket_of(F.col("id"), buckets)),
+                              "rejected": settled["rejected"].withColumn("bucket", bucket_of(record, buckets))},
+                    buckets, touched)
 
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -76,7 +70,5 @@ def start_change_merge(spark: SparkSession, base_snapshot_path: str, source_dir:
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
-    v = latest_version(spark, out_dir)
-    if v is None:
-        raise FileNotFoundError(f"no complete table version under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/table/v={v}/records")
+    """The newest version of the records table; raises ``IndexError`` if the stream never started."""
+    return VersionedTable(spark, f"{out_dir}/table").read("records")
