@@ -6,11 +6,12 @@ unchanged on a batch or a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalframe.functions import clinical as C
 from vitalframe.functions.rounding import round_half_even
+from vitalframe.sources.schemas import RECORD_INPUTS, RECORDS
 
 # Inclusive input ranges of a daily record: field -> (low, high).
 RECORD_RANGES = {
@@ -79,17 +80,29 @@ ACCEPTED_COLUMNS = ["id", "user_id", "date", "weight", "height", "systolic", "di
                     "sleep_hours", "memo", "bmi", "bmi_category", "bp_category", "sugar_category", "warnings"]
 
 
-def split_submissions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted and enriched rows, quarantined rows with id, user_id and errors)."""
-    checked = with_errors(raw)
-    accepted = enrich(normalise_accepted(checked.filter(F.size("errors") == 0))).select(*ACCEPTED_COLUMNS)
-    rejected = checked.filter(F.size("errors") > 0).select("id", "user_id", "errors")
-    return accepted, rejected
+def checked_submissions(raw: DataFrame) -> DataFrame:
+    """Every submission with its ``outcome``: accepted and enriched, or rejected with only ``id, user_id, errors``."""
+    accepted = F.size("errors") == 0
+    kept = with_errors(raw).withColumns({c: F.when(accepted, F.col(c)) for c in RECORD_INPUTS})
+    return enrich(normalise_accepted(kept)).select(
+        *ACCEPTED_COLUMNS, "errors", F.when(accepted, "accepted").otherwise("rejected").alias("outcome"))
+
+
+def write_checked(raw: DataFrame, path: str) -> None:
+    """Validate submissions once and write both outcomes side by side, in place of what ``path`` held before."""
+    checked_submissions(raw).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_checked(spark: SparkSession, path: str, outcome: str = "accepted") -> DataFrame:
+    """The accepted records, or the ``id, user_id, errors`` of rejected ones, that :func:`write_checked` wrote."""
+    rows = spark.read.schema(checked_submissions(spark.createDataFrame([], RECORDS)).schema).parquet(path)
+    return rows.filter(F.col("outcome") == outcome).select(
+        *(ACCEPTED_COLUMNS if outcome == "accepted" else ["id", "user_id", "errors"]))
 
 
 def ingest(raw: DataFrame) -> DataFrame:
     """Accepted, enriched records table from raw submissions."""
-    return split_submissions(raw)[0]
+    return enrich(normalise_accepted(with_errors(raw).filter(F.size("errors") == 0))).select(*ACCEPTED_COLUMNS)
 
 
 def enrich_only(raw: DataFrame) -> DataFrame:

@@ -32,22 +32,9 @@ def enrich_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_daily_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the accepted, enriched records table and the quarantined rejects; return the written table."""
-    paths = write_ingested(spark, f"{base_dir.rstrip('/')}/records.parquet", new_work_dir(spark, "ingest"))
-    return spark.read.parquet(paths["records"])
-
-
-def write_ingested(spark: SparkSession, raw_path: str, out_dir: str) -> dict:
-    """Batch ingest job: read raw submissions with the declared schema, write accepted rows and rejects.
-
-    Output goes to ``out_dir/records`` and ``out_dir/quarantine`` in overwrite mode, so a
-    rerun replaces the previous result instead of appending to it.
-    """
-    from vitalframe.sources.schemas import RECORDS
-    raw = spark.read.schema(RECORDS).parquet(raw_path)
-    accepted, rejected = records.split_submissions(raw)
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/records")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return {"records": f"{out_dir}/records", "quarantine": f"{out_dir}/quarantine"}
+    path = f"{new_work_dir(spark, 'ingest')}/submissions"
+    records.write_checked(read_table(spark, base_dir, "records"), path)
+    return records.read_checked(spark, path)
 
 
 def record_health_level(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,9 +27,7 @@ def start_record_ingest(spark: SparkSession, source_dir: str, out_dir: str, chec
     raw = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = R.split_submissions(batch)
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        R.write_checked(batch, f"{out_dir}/submissions/batch={batch_id}")
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -37,5 +35,5 @@ def start_record_ingest(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records table written by the stream (the batch folder column dropped)."""
-    return spark.read.parquet(f"{out_dir}/records").drop("batch").select(*R.ACCEPTED_COLUMNS)
+    """The records table written by the stream."""
+    return R.read_checked(spark, f"{out_dir}/submissions")
