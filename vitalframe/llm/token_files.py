@@ -134,7 +134,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     tasks = rows.groupBy("task").agg(F.sum("n_tokens").alias("n"))  # one row for each file
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = tasks.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    return rows.join(starts, "task").withColumn("start", F.col("_before") + F.col("first")).drop("_before")
+    # The small side has a few bytes for each file, so the codes need not be shuffled.
+    return rows.join(F.broadcast(starts), "task").withColumn("start", F.col("_before") + F.col("first")).drop("_before")
 
 
 def document_index(spark: SparkSession, path: str) -> DataFrame:
