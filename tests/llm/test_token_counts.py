@@ -33,3 +33,20 @@ def test_odd_length_is_an_error(spark, tmp_path):
     (tmp_path / "a.bin").write_bytes(b"\1\2\3")
     with pytest.raises(Exception, match="whole ids"):
         document_counts(spark, str(tmp_path), 2).collect()
+
+
+def test_folder_without_tokens(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(b"")
+    assert document_counts(spark, str(tmp_path), 2).collect() == []
+
+
+def test_file_beyond_two_gigabytes(spark, tmp_path):
+    """A sparse file: only its documents' ends are written, the rest reads as zeros."""
+    ends = [5, 1_200_000_000, 1_200_000_001]
+    with open(tmp_path / "a b.bin", "wb") as file:
+        for at in ends:
+            file.seek(2 * at)
+            file.write(b"\2\0")
+    got = document_counts(spark, str(tmp_path), 2, block_bytes=64 << 20)
+    assert sorted(map(tuple, got.collect())) == [
+        (0, 0, 6, True), (1, 6, ends[1] - 5, True), (2, ends[1] + 1, 1, True)]

@@ -7,25 +7,32 @@ document began that its first separator ends, however many blocks ago, and how m
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalframe.llm.text_batches import written
 
 BLOCK_BYTES = 4 << 20
+#: Bytes that one task reads, block by block.
+TASK_BYTES = 32 << 20
 
 
 def blocks_of(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file, block, data`` of all files under ``path``, cut by the reader so that Python holds one block at a time."""
-    files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    starts = F.sequence(F.lit(0), (F.col("length") - 1).cast("int"), F.lit(block_bytes))
-    cut = files.select(F.col("path").alias("file"), "content", F.explode(starts).alias("_at"))
-    return cut.select("file", (F.col("_at") / block_bytes).cast("int").alias("block"),
-                      F.substring("content", F.col("_at") + 1, F.lit(block_bytes)).alias("data"))
+    """``file, block, start, size``: byte ranges of all files under ``path``, dealt out to tasks."""
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").filter("length > 0")
+    total = files.agg(F.sum("length")).first()[0] or 0
+    last = F.floor((F.col("length") - 1) / block_bytes)
+    blocks = files.select("file", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    start = F.col("block") * block_bytes
+    return blocks.select("file", "block", start.alias("start"), F.least(
+        F.lit(block_bytes), F.col("length") - start).alias("size")).repartition(-(-total // TASK_BYTES) or 1)
 
 
 def separators(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
@@ -35,15 +42,18 @@ def separators(blocks: DataFrame, end_id: int, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                if len(row["data"]) % width:
+                if row["size"] % width:
                     raise ValueError(f"{row['file']} does not hold whole ids of {width} bytes")
-                ids = np.frombuffer(row["data"], kind)
+                # Hadoop's names of S3 and its older forms are all s3 here.
+                store, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", row["file"]), "/:@"))
+                with store.open_input_file(name) as file:
+                    ids = np.frombuffer(file.read_at(row["size"], row["start"]), kind)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["file"]]), pa.array([row["block"]], pa.int32()), pa.array([len(ids)], pa.int64()),
+                    [pa.array([row["file"]]), pa.array([row["block"]], pa.int64()), pa.array([len(ids)], pa.int64()),
                      pa.array([np.flatnonzero(ids == end_id) + 1], pa.list_(pa.int64()))],
                     names=["file", "block", "n_tokens", "ends"])
 
-    return blocks.mapInArrow(run, "file string, block int, n_tokens long, ends array<long>")
+    return blocks.mapInArrow(run, "file string, block long, n_tokens long, ends array<long>")
 
 
 def document_counts(spark: SparkSession, path: str, end_id: int, width: int = 2,
@@ -52,7 +62,8 @@ def document_counts(spark: SparkSession, path: str, end_id: int, width: int = 2,
 
     ``start`` counts the tokens of all documents before.  A document's tokens include its separator; tokens after a
     file's last separator form a document that is not ``closed``.  ``width`` is an id's number of bytes, which must
-    divide ``block_bytes``; a file may hold up to 2 GB.
+    divide ``block_bytes``.  Files may have any size, since tasks read only ranges of them; they lie on shared storage
+    that pyarrow opens (a mounted folder, HDFS, S3, Google or Azure).  Empty files and folders hold no documents.
     """
     found = written(separators(blocks_of(spark, path, block_bytes), end_id, width), "separators")
     in_file = Window.partitionBy("file").orderBy("block")
