@@ -2,7 +2,7 @@
 
 import pytest
 
-from vitalframe.plans import checkups, insights, panel, records
+from vitalframe.plans import checkups, insights, journeys, panel, records
 
 
 def _plan(df) -> str:
@@ -37,3 +37,8 @@ def test_latest_rows_are_limited_before_the_shuffle(spark, sf001):
 def test_active_filter_reaches_the_users_scan(spark, sf001):
     plan = _plan(checkups.risk_distribution(spark, sf001))
     assert "EqualTo(status,active)" in plan
+
+
+def test_days_before_a_checkup_are_not_unfolded(spark, sf001):
+    """Rows for each of thirty days would be sent to every task as if they were as small as the checkups."""
+    assert "Generate" not in _plan(journeys.home_clinic_pressure(spark, sf001))

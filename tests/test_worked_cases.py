@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from vitalframe.functions.rounding import round_half_even
-from vitalframe.operators import clinical, evaluate, features, insights, records, text
+from vitalframe.operators import clinical, evaluate, features, insights, journeys, records, text
 from vitalframe.sources.schemas import CHECKUPS, PANEL, RECORDS, USERS
 
 
@@ -186,3 +186,16 @@ def test_severity_null_continuous_term(spark):
     p = _panel(spark, [dict(quarter=0, systolic=150.0, hdl=None)])
     r = clinical.severity_score(p).first()
     assert r.score is None and r.risk_count == 1
+
+
+def test_home_readings_before_a_checkup(spark):
+    home = records.ingest(_rec(spark, [
+        {"date": "2024-01-31", "systolic": 200}, {"date": "2024-01-30", "systolic": 130, "diastolic": 82},
+        {"date": "2024-01-30", "systolic": 126, "diastolic": 80}, {"date": "2024-01-01", "systolic": 128, "diastolic": 78},
+        {"date": "2023-12-31", "systolic": 200}, {"date": "2024-01-30", "systolic": 200, "user_id": 2}]))
+    visits = spark.createDataFrame([(1, 1, "2024-01-31", 150, 85), (2, 1, "2024-01-31", 120, 80), (3, 1, "2024-02-30", 150, 85),
+                                    (4, 3, "2024-01-31", 150, 85)],
+                                   "id long, user_id long, date string, systolic int, diastolic int")
+    found = {r["id"]: tuple(r)[2:] for r in journeys.home_clinic_pressure(visits, home).collect()}
+    none = (0, None, None, None, None)
+    assert found == {1: (3, 128.0, 80.0, 22.0, "white_coat"), 2: (3, 128.0, 80.0, -8.0, "normal"), 3: none, 4: none}

@@ -24,18 +24,21 @@ def _high(systolic: Column, diastolic: Column) -> Column:
 def home_clinic_pressure(checkups: DataFrame, records: DataFrame, days: int = 30) -> DataFrame:
     """Each checkup's pressure beside the mean of the member's home readings in the ``days`` before it.
 
-    Readings are summed per member and day and met by equal dates, so a member with very many readings or checkups
-    costs no more than their days.
+    Readings are summed per member and day, and a window over a member's days adds up those before each checkup, so a
+    member with very many readings or checkups costs no more than their days.
     """
     visits = checkups.filter(F.col("systolic").isNotNull() & F.col("diastolic").isNotNull()).select(
         "id", "user_id", "systolic", "diastolic", parsed_date(F.col("date")).alias("_day"))
-    daily = records.groupBy("user_id", "date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("systolic").alias("_s"), F.sum("diastolic").alias("_d"))
-    before = visits.select("user_id", "_day").distinct().withColumn(
-        "date", F.explode(F.sequence(F.date_sub("_day", days), F.date_sub("_day", 1))))
-    home = before.join(daily, ["user_id", "date"]).groupBy("user_id", "_day").agg(
-        F.sum("_n").alias("home_n"), (F.sum("_s") / F.sum("_n")).alias("home_systolic"),
-        (F.sum("_d") / F.sum("_n")).alias("home_diastolic"))
+    sums = {"_n": F.count_if(~F.col("_visit")), "_s": F.sum("systolic"), "_d": F.sum("diastolic")}
+    seen = visits.filter(F.col("user_id").isNotNull() & F.col("_day").isNotNull()).select(
+        "user_id", "_day", F.lit(True).alias("_visit"), *[F.lit(None).cast("int").alias(c) for c in ("systolic", "diastolic")])
+    readings = records.select("user_id", F.col("date").alias("_day"), F.lit(False), "systolic", "diastolic")
+    daily = seen.union(readings).groupBy("user_id", "_day").agg(
+        F.max("_visit").alias("_visit"), *[s.alias(c) for c, s in sums.items()])
+    before = Window.partitionBy("user_id").orderBy(F.unix_date("_day")).rangeBetween(-days, -1)
+    home = daily.withColumns({c: F.sum(c).over(before) for c in sums}).filter(F.col("_visit") & (F.col("_n") > 0)).select(
+        "user_id", "_day", F.col("_n").alias("home_n"), (F.col("_s") / F.col("_n")).alias("home_systolic"),
+        (F.col("_d") / F.col("_n")).alias("home_diastolic"))
     clinic = _high(F.col("systolic"), F.col("diastolic"))
     at_home = _high(F.col("home_systolic"), F.col("home_diastolic"))
     pattern = (F.when(F.col("home_n").isNull(), None).when(clinic & at_home, "sustained").when(clinic, "white_coat")
