@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from vitalframe.operators import maintain, records
+from vitalframe.plans import streams
 from vitalframe.sources.tables import read_table
 from vitalframe.streaming import changes, ingest
 
@@ -72,3 +73,14 @@ def test_stream_changes_out_of_order_equals_batch(spark, sf001):
                                max_files_per_trigger=1).awaitTermination()
     expected = maintain.apply_record_changes(snap, read_table(spark, base, "record_changes"))["snapshot"]
     assert _rows(changes.read_merged(spark, out)) == _rows(expected)
+
+
+def test_tables_of_several_files_are_streamed(spark, sf001, tmp_path):
+    base = sf001.replace("sf0.01", "sf0.001")
+    for table in ("records", "record_changes"):
+        os.makedirs(tmp_path / f"{table}.parquet")
+        _split_files(os.path.join(base, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), 3, False, False)
+    accepted = records.ingest(read_table(spark, base, "records"))
+    assert _rows(streams.stream_ingest_records(spark, str(tmp_path))) == _rows(accepted)
+    merged = maintain.apply_record_changes(accepted, read_table(spark, base, "record_changes"))["snapshot"]
+    assert _rows(streams.stream_record_changes(spark, str(tmp_path))) == _rows(merged)
