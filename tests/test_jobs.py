@@ -29,6 +29,14 @@ def test_submissions_are_written_by_outcome(spark, odd_dir, tmp_path):
     assert records.read_checked(spark, f"{tmp_path}/none").isEmpty()
 
 
+def test_submissions_are_written_without_sorting(spark, sf001, tmp_path):
+    """A sort would hold all rows of a task in memory."""
+    tracker = spark._jsparkSession.sharedState().statusStore()
+    records.write_checked(read_table(spark, sf001, "records"), f"{tmp_path}/out")
+    last = tracker.executionsList().last()
+    assert "WriteFiles" in last.physicalPlanDescription() and "Sort" not in last.physicalPlanDescription()
+
+
 def test_weekly_report_on_a_day_with_records(spark, sf001):
     rows = record_jobs.accepted_records(spark, sf001).select("user_id", "date", "weight").collect()
     as_of = sorted(r["date"] for r in rows)[len(rows) // 2]
