@@ -59,3 +59,19 @@ def test_small_partitions_do_not_keep_levels_from_ending(spark, monkeypatch):
         spark.conf.unset(setting)
     sizes = [r[1] for r in rows]
     assert len(sizes) == 6 and max(sizes) - min(sizes) <= 100
+
+
+def test_tasks_take_on_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LAST_ITEMS", 300)
+    tasks, write = [], sharding.written
+
+    def counted(df, label):
+        tasks.append(df.rdd.getNumPartitions())
+        return write(df, label)
+
+    monkeypatch.setattr(sharding, "written", counted)
+    groups = spark.range(9000).selectExpr("id as item", "id % 997 + 1 as bytes")
+    rows = sharding.group_shards(groups, 6).join(groups, "item").groupBy("shard").sum("bytes").collect()
+    sizes = [r[1] for r in rows]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) <= 100
+    assert max(tasks) == 1

@@ -22,6 +22,7 @@ from vitalframe.llm.text_batches import written
 #: The last level takes at most twice as many items, in one task.
 LAST_ITEMS = 24_000
 #: Most items of one block; blocks below the last level are as small as that level allows, for a finer choice.
+#: A task takes on as many blocks as hold this many items.
 BLOCK_ITEMS = 20_000
 
 
@@ -57,7 +58,10 @@ def differenced(sizes: list[int], parts: int) -> list[int]:
 
 
 def _parts_of_blocks(items: DataFrame, parts: int, block: int) -> DataFrame:
-    """``item, part`` and the item's ``bytes``; every ``block`` rows of a task are differenced by themselves."""
+    """``item, part`` and the item's ``bytes``; every ``block`` rows of a task are differenced by themselves.
+
+    A task's last block is up to half a block larger or smaller, so that a few rows left over give no parts of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -73,10 +77,11 @@ def _parts_of_blocks(items: DataFrame, parts: int, block: int) -> DataFrame:
 
         for batch in batches:
             held.append(batch)
-            while sum(b.num_rows for b in held) >= block:
-                rows = pa.Table.from_batches(held)
+            rows = pa.Table.from_batches(held)
+            while 2 * rows.num_rows >= 3 * block:
                 yield dealt(rows.slice(0, block))
-                held = rows.slice(block).to_batches()
+                rows = rows.slice(block)
+            held = rows.to_batches()
         if sum(b.num_rows for b in held):
             yield dealt(pa.Table.from_batches(held))
 
@@ -89,8 +94,9 @@ def group_shards(groups: DataFrame, shards: int) -> DataFrame:
     items = groups
     while (n := items.count()) > 2 * LAST_ITEMS:
         block = min(BLOCK_ITEMS, max(2 * shards, -(-2 * shards * n // (3 * LAST_ITEMS))))
-        # One task a block: more tasks would each return parts of their own, and the items would not get fewer.
-        level = written(_parts_of_blocks(items.repartition(-(-n // block)), shards, 2 * block), "differenced")
+        # Few tasks of whole blocks: each task returns parts of its own, and small ones cost more than their work.
+        tasks = -(-n // (block * max(1, BLOCK_ITEMS // block)))
+        level = written(_parts_of_blocks(items.repartition(tasks), shards, block), "differenced")
         levels.append(level)
         items = level.groupBy("part").agg(F.sum("bytes").alias("bytes")).withColumnRenamed("part", "item")
     last = _parts_of_blocks(items.repartition(1), shards, 3 * LAST_ITEMS)
