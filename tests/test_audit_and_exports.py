@@ -1,11 +1,13 @@
 """Records as JSON, and the audit log's single layout."""
 
+import gzip
 import json
 
 from pyspark.sql import functions as F
 
 from vitalframe.plans import io, maintenance
 from vitalframe.plans.records import accepted_records
+from vitalframe.sources import schemas
 from vitalframe.sources.tables import read_table
 
 
@@ -18,6 +20,18 @@ def test_records_json_gives_back_the_records(spark, odd_dir):
     assert sent == sorted(kept, key=str)
 
 
+def test_written_records_are_gzipped_json_lines(spark, tmp_path):
+    # Submissions made up for this test.
+    rows = [{"id": i, "user_id": 1, "date": "2024-01-02", "weight": 60.0, "height": 170.0, "systolic": 120, "diastolic": 80,
+             "blood_sugar": 95, "steps": 10, "sleep_hours": 7.0, "memo": "산책 \n é"} for i in range(20)]
+    spark.createDataFrame(rows, schemas.RECORDS).write.parquet(str(tmp_path / "records.parquet"))
+    sent = io.export_records_json(spark, str(tmp_path), str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("part-*"))
+    lines = b"".join(gzip.decompress(f.read_bytes()) for f in files).decode("utf-8").splitlines()
+    assert len(lines) == 20 and not lines[0].startswith("\ufeff")
+    assert sorted(json.loads(line)["id"] for line in lines) == sorted(r.id for r in sent.select("id").collect())
+
+
 def test_audit_rows_join_the_log(spark, sf001, tmp_path):
     rows = maintenance.append_audit_log(spark, sf001, str(tmp_path)).cache()
     logs = read_table(spark, sf001, "activity_logs")
