@@ -86,3 +86,21 @@ def test_panel_round_trip(spark, sf001):
         assert back.count() == panel.count()
         if fmt == "parquet":
             assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
+
+
+def test_split_ranks_only_rows_near_the_end_of_the_test_side(spark, monkeypatch):
+    ranked, rank = [], sampling.rank_within
+
+    def counted(df, *given):
+        ranked.append(df.count())
+        return rank(df, *given)
+
+    monkeypatch.setattr(sampling, "rank_within", counted)
+    rows = spark.range(40_000).selectExpr("id % 20000 as id", "cast(id % 7 < 2 as int) as target")  # every id twice
+    split = sampling.stratified_split(rows, "target", "id", 0.25, 5)
+    assert split.count() == 40_000 and split.filter("side = 'test'").count() == 10_000
+    assert ranked[0] < 100
+    hashed = split.withColumn("h", sampling.seeded_hash("id", 5)).groupBy("target", "side").agg(
+        F.min("h").alias("lo"), F.max("h").alias("hi")).collect()
+    ends = {(r.target, r.side): (r.lo, r.hi) for r in hashed}
+    assert all(ends[t, "test"][1] <= ends[t, "train"][0] for t in (0, 1))
